@@ -42,13 +42,36 @@ def check_unique_key(df: DataFrame, key: str, table: str) -> None:
         raise DuplicateKeyError(f"{table}: key {key}={dup[0][key]} is not unique")
 
 
+LOAD_ID = "load_id"
+
+
+def partitioned(store: TableStore) -> bool:
+    """File stores keep each load in its own ``load_id`` partition (JDBC tables cannot)."""
+    return store.fmt != "jdbc"
+
+
+def write_load(store: TableStore, name: str, df: DataFrame, load_id: int, replace_all: bool) -> int:
+    """Writes one load of a warehouse table.
+
+    ``replace_all`` replaces the whole table (a full build); otherwise only the
+    ``load_id`` partition is replaced, so rerunning a load rewrites it instead
+    of adding it twice.
+    """
+    if not partitioned(store):
+        return store.write(name, df, mode="overwrite" if replace_all else "append")
+    options = None if replace_all else {"partitionOverwriteMode": "dynamic"}
+    return store.write(name, df.withColumn(LOAD_ID, F.lit(load_id).cast("bigint")),
+                       partition_by=[LOAD_ID], options=options)
+
+
 def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact") -> DataFrame:
     """Builds and replaces the twelve tables in ``store``; returns (table_name, row_count).
 
     Parents are written before the tables that refer to them; each keyed
     dimension is read back and checked for unique keys before the fact is
     written. A failed write raises and stops the run. Keys are deterministic,
-    so a rerun (also after a stop part-way) rewrites identical tables.
+    so a rerun (also after a stop part-way) rewrites identical tables. File
+    stores hold the build as partition ``load_id=0``; merges add partitions.
     """
     tables = build_warehouse(staging, lookup)
     counts = []
@@ -59,7 +82,7 @@ def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact"
             df = FT.fact_sales(type_staging(staging), written, lookup)
         if name == "dim_customer_pet":
             df = D.dim_customer_pet(type_staging(staging), store.read("dim_customer"))
-        rows = store.write(name, df)
+        rows = write_load(store, name, df, 0, replace_all=True)
         if name in DIMENSION_KEYS:
             check_unique_key(store.read(name).select(DIMENSION_KEYS[name]), DIMENSION_KEYS[name], name)
         log.info("warehouse table %s: %d rows", name, rows)
