@@ -42,14 +42,16 @@ def parse_date_mdy(c: str | Column) -> Column:
 
     The date is assembled from validated parts with ``make_date``, so ISO text,
     two-digit years, trailing times and impossible days such as 2/30 give NULL.
+    One pattern test guards a single ``split``; no regex capture runs per part.
     """
     t = _trimmed(c)
-    m = F.regexp_extract(t, MDY_PATTERN, 1).try_cast(T.IntegerType())
-    d = F.regexp_extract(t, MDY_PATTERN, 2).try_cast(T.IntegerType())
-    y = F.regexp_extract(t, MDY_PATTERN, 3).try_cast(T.IntegerType())
-    month_ok = t.rlike(MDY_PATTERN) & (y >= 1) & m.between(1, 12)
+    parts = F.split(t, "/", 3)
+    m = parts.getItem(0).try_cast(T.IntegerType())
+    d = parts.getItem(1).try_cast(T.IntegerType())
+    y = parts.getItem(2).try_cast(T.IntegerType())
     days_in_month = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
     return F.when(
-        month_ok,
-        F.when(d.between(F.lit(1), days_in_month), F.make_date(y, m, d)),
+        t.rlike(MDY_PATTERN),
+        F.when((y >= 1) & m.between(1, 12),
+               F.when(d.between(F.lit(1), days_in_month), F.make_date(y, m, d))),
     )

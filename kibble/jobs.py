@@ -17,7 +17,7 @@ from kibble.plans.refresh import full_refresh
 from kibble.plans.warehouse import write_warehouse
 from kibble.session import run_folder
 from kibble.sources.feed import load_feed
-from kibble.sources.tables import TableStore, Warehouse, table_row_counts
+from kibble.sources.tables import TableStore, Warehouse, spread, table_row_counts
 
 SNAPSHOT_PREFIX = "wh_"
 
@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _staging(spark, tables_dir):
-    return read_table(spark, tables_dir, "pet_sale_staging")
+    return spread(read_table(spark, tables_dir, "pet_sale_staging"))
 
 
 def _typed(spark, tables_dir):

@@ -6,8 +6,8 @@ has no row in the subject's dimension is left out (inner join), while a NULL
 or unknown country or category forms its own NULL group (left join).
 Products, stores and suppliers are grouped by name, so namesakes merge, and
 ratings, reviews and prices are weighted by sale rows. Every report starts
-from ``rollups.by_key``: the fact is aggregated by the dimension key before any
-join. Money sums stay exact decimal(20,2); averages are doubles computed from
+from ``rollups.sales_by``: the fact is aggregated by the dimension key before
+any join (or taken from the warehouse's shared one-pass rollup). Money sums stay exact decimal(20,2); averages are doubles computed from
 the exact sum and the non-NULL count. Top-k reports break ties by the group
 keys ascending.
 """
@@ -25,7 +25,7 @@ from kibble.operators import rollups as R
 def product_sales(wh) -> DataFrame:
     """Per product key: partial sums, product name, category key, rating and reviews."""
     dim = wh["dim_product"].select("product_key", "product_name", "category_key", "rating", "reviews")
-    return R.by_key(wh["fact_sales"], "product_key").join(dim, "product_key", "inner")
+    return R.sales_by(wh, "product_key").join(dim, "product_key", "inner")
 
 
 def category_sales(wh) -> DataFrame:
@@ -37,26 +37,26 @@ def customer_sales(wh) -> DataFrame:
     dim = wh["dim_customer"].select("customer_key", "customer_email", "first_name", "last_name",
                                     "country_key")
     countries = wh["dim_country"].select("country_key", "country_name")
-    return (R.by_key(wh["fact_sales"], "customer_key").join(dim, "customer_key", "inner")
+    return (R.sales_by(wh, "customer_key").join(dim, "customer_key", "inner")
             .join(countries, "country_key", "left"))
 
 
 def date_sales(wh) -> DataFrame:
     dim = wh["dim_date"].select("date_key", "full_date", "year", "month", "month_name")
-    return R.by_key(wh["fact_sales"], "date_key").join(dim, "date_key", "inner")
+    return R.sales_by(wh, "date_key").join(dim, "date_key", "inner")
 
 
 def store_sales(wh) -> DataFrame:
     dim = wh["dim_store"].select("store_key", "store_name", "store_email", "city", "country_key")
     countries = wh["dim_country"].select("country_key", "country_name")
-    return (R.by_key(wh["fact_sales"], "store_key").join(dim, "store_key", "inner")
+    return (R.sales_by(wh, "store_key").join(dim, "store_key", "inner")
             .join(countries, "country_key", "left"))
 
 
 def supplier_sales(wh) -> DataFrame:
     dim = wh["dim_supplier"].select("supplier_key", "supplier_name", "country_key")
     countries = wh["dim_country"].select("country_key", "country_name")
-    return (R.by_key(wh["fact_sales"], "supplier_key").join(dim, "supplier_key", "inner")
+    return (R.sales_by(wh, "supplier_key").join(dim, "supplier_key", "inner")
             .join(countries, "country_key", "left"))
 
 

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from kibble.schema import MONEY_SUM
 
 
-def by_key(fact: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: rows, revenue sum and count, quantity sum and count, price sum and count."""
-    return fact.groupBy(key).agg(
+ROLLUP_KEYS = ["product_key", "customer_key", "date_key", "store_key", "supplier_key"]
+
+
+def _measures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("sale_total_price").alias("revenue_sum"),
         F.count("sale_total_price").alias("revenue_n"),
@@ -28,7 +30,36 @@ def by_key(fact: DataFrame, key: str) -> DataFrame:
         F.count("sale_quantity").alias("quantity_n"),
         F.sum("product_price_at_sale").alias("price_sum"),
         F.count("product_price_at_sale").alias("price_n"),
-    )
+    ]
+
+
+def by_key(fact: DataFrame, key: str) -> DataFrame:
+    """Per ``key``: rows, revenue sum and count, quantity sum and count, price sum and count."""
+    return fact.groupBy(key).agg(*_measures())
+
+
+def all_keys(fact: DataFrame) -> DataFrame:
+    """The ``by_key`` partials of all five fact keys in one pass (GROUPING SETS).
+
+    Spark expands each fact row once per key and aggregates map-side, so one
+    scan and one small shuffle replace a scan per report.
+    """
+    grouped = fact.groupingSets([[k] for k in ROLLUP_KEYS], *ROLLUP_KEYS)
+    return grouped.agg(*_measures(), *[F.grouping(k).alias(f"_rolled_{k}") for k in ROLLUP_KEYS])
+
+
+def pick(rollups: DataFrame, key: str) -> DataFrame:
+    """The ``by_key(fact, key)`` rows out of ``all_keys(fact)``."""
+    measures = ["n_sales", "revenue_sum", "revenue_n", "quantity_sum", "quantity_n", "price_sum", "price_n"]
+    return rollups.where(F.col(f"_rolled_{key}") == 0).select(key, *measures)
+
+
+def sales_by(wh, key: str) -> DataFrame:
+    """Per-key partial sums of ``wh``'s fact: from its shared rollup when one is cached."""
+    shared = getattr(wh, "rollups", None)
+    if shared is not None:
+        return pick(shared, key)
+    return by_key(wh["fact_sales"], key)
 
 
 # Re-aggregation of the per-key partials over a coarser group.

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from kibble.operators import dimensions as D
 from kibble.operators import fact as FT
 from kibble.operators.staging import type_staging
-from kibble.plans.warehouse import LOAD_ID, check_unique_key, partitioned, write_load
+from kibble.plans.parallel import run_all
+from kibble.plans.warehouse import LOAD_ID, check_unique_keys, partitioned, write_load
 from kibble.schema import DIMENSION_KEYS, WAREHOUSE_TABLES
-from kibble.session import shared_folder
-from kibble.sources.tables import TableStore, row_counts
+from kibble.sources.tables import TableStore, table_row_counts
 
 log = logging.getLogger("kibble")
 
@@ -55,7 +55,6 @@ def merge_staging(staging: DataFrame, store: TableStore, cutoff: int) -> DataFra
     """Merges staging rows with ``staging_id > cutoff``; returns (table_name, row_count) totals."""
     if not partitioned(store):
         raise ValueError("incremental merges need a file store (Parquet or another file format)")
-    shared_folder(store.spark)  # checkpoints of the rows to add land in the shared folder
     done = _merged_high(store)
     low = max(cutoff, done) if done is not None else cutoff
     new = staging.where(F.col("staging_id") > F.lit(low))
@@ -65,21 +64,24 @@ def merge_staging(staging: DataFrame, store: TableStore, cutoff: int) -> DataFra
         store.spark.createDataFrame([(low, low, high)], "load_id bigint, low bigint, high bigint") \
             .write.mode("append").parquet(store.location(MERGE_LOG))
         log.info("merged staging rows %d < staging_id <= %d as load %d", low, high, low)
-    counts = [(t, store.read(t).count()) for t in WAREHOUSE_TABLES]
-    return row_counts(counts, store.spark)
+    return table_row_counts({t: store.read(t) for t in WAREHOUSE_TABLES})
 
 
-def _merge(all_rows: DataFrame, new_rows: DataFrame, store: TableStore, load_id: int) -> None:
+def _merge(all_rows: DataFrame, new_rows: DataFrame, store: TableStore, load_id: int,
+           max_workers: int = 8) -> None:
     typed_new = type_staging(new_rows)
-    for name, build in D.BUILDERS.items():
-        if name == "dim_customer_pet":
-            continue
+
+    def add_missing(name: str) -> int:
         key = DIMENSION_KEYS[name]
-        missing = (build(typed_new).join(_others(store, name, load_id).select(key), key, "left_anti")
-                   .checkpoint())  # the write then reads the checkpoint, not the table it replaces
+        # Reads every other partition and replaces only this load's (dynamic overwrite).
+        missing = D.BUILDERS[name](typed_new).join(_others(store, name, load_id).select(key), key,
+                                                   "left_anti")
         rows = write_load(store, name, missing, load_id, replace_all=False)
-        check_unique_key(store.read(name).select(key), key, name)
         log.info("merge %s: %d new rows", name, rows)
+        return rows
+
+    run_all({n: (lambda n=n: add_missing(n)) for n in DIMENSION_KEYS}, max_workers)
+    check_unique_keys({n: (store.read(n), k) for n, k in DIMENSION_KEYS.items()})
 
     # Pets of every touched email, over all its staging rows and all its customer versions.
     touched = (typed_new.where(D.not_blank("customer_email")).select("customer_email").distinct())
@@ -91,7 +93,7 @@ def _merge(all_rows: DataFrame, new_rows: DataFrame, store: TableStore, load_id:
     cond = same[0]
     for c in same[1:]:
         cond = cond & c
-    missing_pets = pets.join(existing, cond, "left_anti").checkpoint()
+    missing_pets = pets.join(existing, cond, "left_anti")
     write_load(store, "dim_customer_pet", missing_pets, load_id, replace_all=False)
 
     write_load(store, "fact_sales", FT.fact_sales_exact(typed_new), load_id, replace_all=False)

@@ -1,4 +1,10 @@
-"""Publishing reports and marts from a warehouse to a table store."""
+"""Publishing reports and marts from a warehouse to a table store.
+
+Reports and marts all start from the fact rolled up by one of five keys, so
+publishing computes that rollup once (one scan of the fact, kept while the
+tables are written) and then writes the tables concurrently: each is a small
+job over the rollup and a dimension.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +14,38 @@ from pyspark.sql import DataFrame
 
 from kibble.operators.marts import MARTS
 from kibble.operators.reports import REPORTS
-from kibble.sources.tables import TableStore, row_counts
+from kibble.plans.parallel import run_all
+from kibble.sources.tables import TableStore, Warehouse, row_counts
 
 log = logging.getLogger("kibble")
 
 
-def publish_reports(wh, store: TableStore, prefix: str = "report_") -> DataFrame:
+def _with_shared_rollups(wh, work):
+    owned = isinstance(wh, Warehouse) and wh.rollups is None
+    if owned:
+        wh.share_rollups()
+    try:
+        return work()
+    finally:
+        if owned:
+            wh.release_rollups()
+
+
+def publish_reports(wh, store: TableStore, prefix: str = "report_", max_workers: int = 8) -> DataFrame:
     """Replaces one table per report (``report_<name>``); returns (table_name, row_count).
 
-    Each report is an independent small job over the warehouse tables. A
-    failed write raises; reports are deterministic, so a rerun rewrites the
+    A failed write raises; reports are deterministic, so a rerun rewrites the
     same tables.
     """
-    counts = []
-    for name, build in REPORTS.items():
+    def write(name, build):
         table = f"{prefix}{name}"
         rows = store.write(table, build(wh))
         log.info("report table %s: %d rows", table, rows)
-        counts.append((table, rows))
-    return row_counts(counts, store.spark)
+        return rows
+
+    tasks = {f"{prefix}{name}": (lambda n=name, b=build: write(n, b)) for name, build in REPORTS.items()}
+    counts = _with_shared_rollups(wh, lambda: run_all(tasks, max_workers))
+    return row_counts(counts.items(), store.spark)
 
 
 def publish_mart(wh, name: str, store: TableStore) -> int:
@@ -37,6 +56,16 @@ def publish_mart(wh, name: str, store: TableStore) -> int:
     return rows
 
 
-def publish_marts(wh, store: TableStore) -> DataFrame:
+def publish_marts(wh, store: TableStore, max_workers: int = 8) -> DataFrame:
     """Replaces the thirteen marts; returns (table_name, row_count)."""
-    return row_counts([(name, publish_mart(wh, name, store)) for name in MARTS], store.spark)
+    tasks = {name: (lambda n=name: publish_mart(wh, n, store)) for name in MARTS}
+    counts = _with_shared_rollups(wh, lambda: run_all(tasks, max_workers))
+    return row_counts(counts.items(), store.spark)
+
+
+def publish_all(wh, store: TableStore, max_workers: int = 8) -> DataFrame:
+    """Reports and marts over one shared rollup."""
+    def work():
+        return publish_reports(wh, store, max_workers=max_workers).unionByName(
+            publish_marts(wh, store, max_workers=max_workers))
+    return _with_shared_rollups(wh, work)

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kibble.plans.publish import publish_marts, publish_reports
+from kibble.plans.publish import publish_all
 from kibble.plans.warehouse import write_warehouse
-from kibble.session import shared_folder
-from kibble.sources.feed import load_feed
-from kibble.sources.tables import TableStore, Warehouse, row_counts
+from kibble.sources.feed import MalformedFeedFile, load_feed, parse_feed_files
+from kibble.sources.tables import TableStore, Warehouse, row_counts, spread
 
 log = logging.getLogger("kibble")
 
@@ -19,13 +19,19 @@ def load_staging(files: DataFrame, store: TableStore, name: str = "staging",
                  parallelism: int | None = None) -> int:
     """Parses every delivered file and replaces the staging table; returns the rows loaded.
 
-    The parsed rows are checkpointed first (to the session's checkpoint
-    folder): a malformed record fails the run there, before the old staging
-    table is touched, and the checkpoint fixes the load ids for the write.
+    A first pass only counts malformed records (an aggregate, nothing
+    stored): any malformed record fails the run there, naming its file, before
+    the old staging table is touched. The second pass parses again and writes;
+    load ids are assigned before any repartition, so both passes agree.
     """
-    shared_folder(store.spark)  # the checkpoint lands in the shared folder
-    staged = load_feed(files, parallelism).checkpoint(eager=True)
-    rows = store.write(name, staged)
+    parsed = parse_feed_files(files)
+    bad = (parsed.where("malformed").groupBy("file_name").agg(F.min("record_no").alias("record_no"))
+           .orderBy("file_name").limit(1).collect())
+    if bad:
+        raise MalformedFeedFile(
+            f"feed file {bad[0]['file_name']}: record {bad[0]['record_no']} is malformed "
+            "(needs 50 fields and an integer id_source); nothing was loaded")
+    rows = store.write(name, load_feed(files, parallelism))
     log.info("staging table %s: %d rows", name, rows)
     return rows
 
@@ -39,11 +45,6 @@ def full_refresh(files: DataFrame, store: TableStore, lookup: str = "exact",
     (table_name, row_count) for the 45 written tables.
     """
     counts = [("staging", load_staging(files, store, "staging", parallelism))]
-    wh_counts = write_warehouse(store.read("staging"), store, lookup)
-    wh = Warehouse(store=store)
-    report_counts = publish_reports(wh, store)
-    mart_counts = publish_marts(wh, store)
-    out = row_counts(counts, store.spark)
-    for part in (wh_counts, report_counts, mart_counts):
-        out = out.unionByName(part)
-    return out
+    wh_counts = write_warehouse(spread(store.read("staging")), store, lookup)
+    published = publish_all(Warehouse(store=store), store)
+    return row_counts(counts, store.spark).unionByName(wh_counts).unionByName(published)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kibble.operators import dimensions as D
 from kibble.operators import fact as FT
 from kibble.operators.staging import type_staging
+from kibble.plans.parallel import run_all
 from kibble.schema import DIMENSION_KEYS, WAREHOUSE_TABLES
 from kibble.sources.tables import TableStore, row_counts
 
@@ -37,9 +38,19 @@ def build_warehouse(staging: DataFrame, lookup: str = "exact") -> dict[str, Data
 
 def check_unique_key(df: DataFrame, key: str, table: str) -> None:
     """Fails when a key value occurs twice (a hash collision between different rows)."""
-    dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
+    check_unique_keys({table: (df, key)})
+
+
+def check_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
+    """One job over the key columns of several tables; fails on any repeated key."""
+    parts = [df.select(F.lit(name).alias("table"), F.col(key).alias("key"))
+             for name, (df, key) in tables.items()]
+    keys = parts[0]
+    for p in parts[1:]:
+        keys = keys.unionByName(p)
+    dup = keys.groupBy("table", "key").count().where(F.col("count") > 1).limit(1).collect()
     if dup:
-        raise DuplicateKeyError(f"{table}: key {key}={dup[0][key]} is not unique")
+        raise DuplicateKeyError(f"{dup[0]['table']}: key {dup[0]['key']} is not unique")
 
 
 LOAD_ID = "load_id"
@@ -64,27 +75,34 @@ def write_load(store: TableStore, name: str, df: DataFrame, load_id: int, replac
                        partition_by=[LOAD_ID], options=options)
 
 
-def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact") -> DataFrame:
+def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact",
+                    max_workers: int = 8) -> DataFrame:
     """Builds and replaces the twelve tables in ``store``; returns (table_name, row_count).
 
-    Parents are written before the tables that refer to them; each keyed
-    dimension is read back and checked for unique keys before the fact is
-    written. A failed write raises and stops the run. Keys are deterministic,
-    so a rerun (also after a stop part-way) rewrites identical tables. File
-    stores hold the build as partition ``load_id=0``; merges add partitions.
+    The ten keyed dimensions are written first, side by side (their keys are
+    hashes of their own rows, so none waits for another), then checked for
+    unique keys in one job; the pet table and the fact, which refer to them,
+    come after. A failed write raises and stops the run. Keys are
+    deterministic, so a rerun (also after a stop part-way) rewrites identical
+    tables. File stores hold the build as partition ``load_id=0``; merges add
+    partitions.
     """
     tables = build_warehouse(staging, lookup)
-    counts = []
-    for name in WAREHOUSE_TABLES:
-        df = tables[name]
-        if name == "fact_sales" and lookup == "natural":
-            written = {n: store.read(n) for n in D.BUILDERS}
-            df = FT.fact_sales(type_staging(staging), written, lookup)
-        if name == "dim_customer_pet":
-            df = D.dim_customer_pet(type_staging(staging), store.read("dim_customer"))
+
+    def write(name, df):
         rows = write_load(store, name, df, 0, replace_all=True)
-        if name in DIMENSION_KEYS:
-            check_unique_key(store.read(name).select(DIMENSION_KEYS[name]), DIMENSION_KEYS[name], name)
         log.info("warehouse table %s: %d rows", name, rows)
-        counts.append((name, rows))
-    return row_counts(counts, store.spark)
+        return rows
+
+    keyed = {n: (lambda n=n: write(n, tables[n])) for n in WAREHOUSE_TABLES if n in DIMENSION_KEYS}
+    counts = run_all(keyed, max_workers)
+    check_unique_keys({n: (store.read(n), DIMENSION_KEYS[n]) for n in keyed})
+
+    typed = type_staging(staging)
+    fact = tables["fact_sales"]
+    if lookup == "natural":
+        fact = FT.fact_sales(typed, {n: store.read(n) for n in D.BUILDERS}, lookup)
+    pets = D.dim_customer_pet(typed, store.read("dim_customer"))
+    counts.update(run_all({"dim_customer_pet": lambda: write("dim_customer_pet", pets),
+                           "fact_sales": lambda: write("fact_sales", fact)}, max_workers))
+    return row_counts([(n, counts[n]) for n in WAREHOUSE_TABLES], store.spark)

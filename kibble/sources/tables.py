@@ -13,6 +13,7 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,20 @@ class TableStore:
             return False
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robins ``df`` over the cluster when it has fewer partitions than cores.
+
+    A small input held in one or two files (or row groups) is read by one or
+    two tasks; the CPU-heavy typing and hashing that follows would then leave
+    the other cores idle. Large inputs already split into many partitions and
+    are returned unchanged, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class Warehouse(dict):
     """Warehouse tables by their unprefixed names (``fact_sales``, ``dim_product``, ...).
 
@@ -85,6 +100,23 @@ class Warehouse(dict):
     def __init__(self, tables: Mapping[str, DataFrame] | None = None, store: TableStore | None = None):
         super().__init__(tables or {})
         self.store = store
+        self.rollups: DataFrame | None = None
+
+    def share_rollups(self) -> None:
+        """Computes the per-key sales partials once and keeps them for every report and mart.
+
+        The rollup has one row per distinct fact key (not per sale), so it is
+        small next to the fact; it is persisted memory-and-disk and released
+        by ``release_rollups``.
+        """
+        from kibble.operators.rollups import all_keys
+
+        self.rollups = all_keys(self["fact_sales"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release_rollups(self) -> None:
+        if self.rollups is not None:
+            self.rollups.unpersist()
+            self.rollups = None
 
     def __missing__(self, name: str) -> DataFrame:
         if self.store is None:
