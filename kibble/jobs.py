@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kibble.operators import audits, dimensions, fact, marts, periods, reports, staging
-from kibble.plans.publish import publish_marts, publish_reports
+from kibble.plans.publish import publish_marts, publish_reports, publish_subject_tables
 from kibble.plans.refresh import full_refresh
 from kibble.plans.warehouse import write_warehouse
 from kibble.session import run_folder
@@ -157,6 +157,15 @@ def revenue_month_over_month(spark, tables_dir):
     return periods.revenue_month_over_month(snapshot(spark, tables_dir))
 
 
+def revenue_quarter_over_quarter(spark, tables_dir):
+    return periods.revenue_quarter_over_quarter(snapshot(spark, tables_dir))
+
+
+def staging_redelivered_records(spark, tables_dir):
+    """Staging records delivered more than once, with their count and first load id."""
+    return staging.redelivered_records(_staging(spark, tables_dir))
+
+
 def revenue_year_over_year(spark, tables_dir):
     return periods.revenue_year_over_year(snapshot(spark, tables_dir))
 
@@ -226,6 +235,11 @@ def report_build(spark, tables_dir, out_dir: str | None = None):
     return publish_reports(snapshot(spark, tables_dir), _out_store(spark, out_dir, "reports"))
 
 
+def subject_report_tables(spark, tables_dir, out_dir: str | None = None):
+    """Publishes the six subject tables over the snapshot; returns (table_name, row_count)."""
+    return publish_subject_tables(snapshot(spark, tables_dir), _out_store(spark, out_dir, "subjects"))
+
+
 def mart_publish(spark, tables_dir, out_dir: str | None = None):
     """Publishes the thirteen marts over the snapshot; returns (table_name, row_count)."""
     return publish_marts(snapshot(spark, tables_dir), _out_store(spark, out_dir, "marts"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from kibble.operators.reports_sql import DATE_SALES
+from kibble.schema import FEED_COLUMNS
 
 WAREHOUSE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
@@ -57,7 +58,7 @@ LEFT JOIN wh_dim_country un ON un.country_key = su.country_key
 """
 
 
-def _period_sql(unit: str) -> str:
+def _period_sql(unit: str, step: str | None = None) -> str:
     return f"""
 WITH p AS (
   SELECT CAST(date_trunc('{unit}', d.full_date) AS DATE) AS period_start,
@@ -67,9 +68,17 @@ SELECT p.period_start, p.revenue, q.revenue AS prior_revenue,
        CAST(p.revenue - q.revenue AS DECIMAL(21,2)) AS change,
        CASE WHEN q.revenue <> 0 THEN 100.0 * CAST(p.revenue - q.revenue AS DOUBLE) / CAST(q.revenue AS DOUBLE) END
          AS change_pct
-FROM p LEFT JOIN p q ON q.period_start = CAST(p.period_start - INTERVAL 1 {unit} AS DATE)
+FROM p LEFT JOIN p q ON q.period_start = CAST(p.period_start - INTERVAL {step or "1 " + unit} AS DATE)
 """
 
 
 REVENUE_MONTH_OVER_MONTH_SQL = _period_sql("month")
+REVENUE_QUARTER_OVER_QUARTER_SQL = _period_sql("quarter", "3 month")
 REVENUE_YEAR_OVER_YEAR_SQL = _period_sql("year")
+
+# Staging records delivered more than once: equal on all 50 feed columns (NULLs equal).
+STAGING_REDELIVERED_RECORDS_SQL = f"""
+SELECT {", ".join(FEED_COLUMNS)}, CAST(count(*) AS BIGINT) AS occurrences,
+       min(staging_id) AS first_staging_id
+FROM pet_sale_staging GROUP BY ALL HAVING count(*) > 1
+"""

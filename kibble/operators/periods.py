@@ -39,5 +39,9 @@ def revenue_month_over_month(wh) -> DataFrame:
     return revenue_period_comparison(wh, "month")
 
 
+def revenue_quarter_over_quarter(wh) -> DataFrame:
+    return revenue_period_comparison(wh, "quarter")
+
+
 def revenue_year_over_year(wh) -> DataFrame:
     return revenue_period_comparison(wh, "year")

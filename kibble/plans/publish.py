@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from kibble.operators.marts import MARTS
-from kibble.operators.reports import REPORTS
+from kibble.operators.reports import REPORTS, SUBJECTS, subject_table
 from kibble.plans.parallel import run_all
 from kibble.sources.tables import TableStore, Warehouse, row_counts
 
@@ -69,3 +69,16 @@ def publish_all(wh, store: TableStore, max_workers: int = 8) -> DataFrame:
         return publish_reports(wh, store, max_workers=max_workers).unionByName(
             publish_marts(wh, store, max_workers=max_workers))
     return _with_shared_rollups(wh, work)
+
+
+def publish_subject_tables(wh, store: TableStore, prefix: str = "subject_",
+                           max_workers: int = 8) -> DataFrame:
+    """One table per subject (product, customer, time, store, supplier, quality).
+
+    Each stacks its subject's reports with a ``report`` column naming the
+    report of every row; columns a report lacks are NULL.
+    """
+    tasks = {f"{prefix}{s}": (lambda s=s: store.write(f"{prefix}{s}", subject_table(wh, s)))
+             for s in SUBJECTS}
+    counts = _with_shared_rollups(wh, lambda: run_all(tasks, max_workers))
+    return row_counts(counts.items(), store.spark)

@@ -80,3 +80,15 @@ def test_merge_equals_full_rebuild_and_repeats_add_nothing(spark, scratch_dir):
     write_warehouse(staging, full)
     for name in WAREHOUSE_TABLES:
         assert _same(_table(merged, name), _table(full, name)), name
+
+
+def test_subject_tables_stack_their_reports(spark, scratch_dir):
+    out = {r.table_name: r.row_count
+           for r in jobs.subject_report_tables(spark, SMALL, scratch_dir).collect()}
+    assert sorted(out) == ["subject_customer", "subject_product", "subject_quality", "subject_store",
+                           "subject_supplier", "subject_time"]
+    time_table = TableStore(spark, scratch_dir).read("subject_time")
+    per_report = {r.report: r["count"] for r in time_table.groupBy("report").count().collect()}
+    wh = jobs.snapshot(spark, SMALL)
+    from kibble.operators import reports
+    assert per_report == {n: reports.REPORTS[n](wh).count() for n in reports.SUBJECTS["time"]}

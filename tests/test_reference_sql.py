@@ -40,6 +40,10 @@ CASES = {
     "revenue_month_over_month": (jobs.revenue_month_over_month,
                                  audits_sql.REVENUE_MONTH_OVER_MONTH_SQL),
     "revenue_year_over_year": (jobs.revenue_year_over_year, audits_sql.REVENUE_YEAR_OVER_YEAR_SQL),
+    "revenue_quarter_over_quarter": (jobs.revenue_quarter_over_quarter,
+                                     audits_sql.REVENUE_QUARTER_OVER_QUARTER_SQL),
+    "staging_redelivered_records": (jobs.staging_redelivered_records,
+                                    audits_sql.STAGING_REDELIVERED_RECORDS_SQL),
 }
 CASES.update({f"report_{n}": (getattr(jobs, f"report_{n}"), sql)
               for n, sql in reports_sql.REPORTS_SQL.items()})
