@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.operators import audits, dimensions, fact, marts, periods, reports, staging
+from kibble.operators import audits, dimensions, fact, marts, periods, reports, rollups, staging
 from kibble.plans.publish import publish_marts, publish_reports, publish_subject_tables
 from kibble.plans.refresh import full_refresh
 from kibble.plans.warehouse import write_warehouse
@@ -142,7 +142,9 @@ def product_flat(spark, tables_dir):
 
 
 def fact_orphan_keys(spark, tables_dir):
-    return audits.fact_orphan_keys(snapshot(spark, tables_dir))
+    wh = snapshot(spark, tables_dir)
+    wh.rollups = rollups.all_keys(wh["fact_sales"])  # one scan of the fact for all five keys
+    return audits.fact_orphan_keys(wh)
 
 
 def fact_repeated_rows(spark, tables_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
+from kibble.operators import rollups as R
 from kibble.schema import FACT_COLUMNS
 
 # dimension label -> (dimension table, key column)
@@ -21,12 +22,13 @@ FACT_REFERENCES = {
 def fact_orphan_keys(wh) -> DataFrame:
     """Per dimension: fact rows and distinct key values with no dimension row (zeros reported).
 
-    The fact is first reduced to (key, rows) per key, so the anti-join sees one
-    row per distinct key, however skewed the key is.
+    The fact is reduced to (key, rows) for all five keys in one pass (the
+    shared rollup), so each anti-join sees one row per distinct key, however
+    skewed the key is.
     """
     parts = []
     for label, (table, key) in FACT_REFERENCES.items():
-        per_key = wh["fact_sales"].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        per_key = R.sales_by(wh, key).select(key, F.col("n_sales").alias("n"))
         orphans = per_key.join(wh[table].select(key), key, "left_anti")
         parts.append(orphans.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),

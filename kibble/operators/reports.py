@@ -228,6 +228,11 @@ SUBJECTS = {
 }
 
 
+def build_reports(wh) -> dict[str, DataFrame]:
+    """All nineteen reports as lazy DataFrames, by name."""
+    return {name: build(wh) for name, build in REPORTS.items()}
+
+
 def subject_table(wh, subject: str) -> DataFrame:
     """One table per subject: its reports stacked, with a ``report`` column naming each row's report."""
     parts = [REPORTS[n](wh).withColumn("report", F.lit(n)) for n in SUBJECTS[subject]]

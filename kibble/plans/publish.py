@@ -48,10 +48,17 @@ def publish_reports(wh, store: TableStore, prefix: str = "report_", max_workers:
     return row_counts(counts.items(), store.spark)
 
 
-def publish_mart(wh, name: str, store: TableStore) -> int:
-    """Writes one mart in its declared columns and types, sorted by its declared key."""
+def publish_mart(wh, name: str, store: TableStore, fill: dict | None = None) -> int:
+    """Writes one mart in its declared columns and types, sorted by its declared key.
+
+    NULLs are kept; ``fill`` maps columns to values for targets whose columns
+    cannot hold NULL.
+    """
     build, sort_key = MARTS[name]
-    rows = store.write(name, build(wh), sort_by=sort_key)
+    df = build(wh)
+    if fill:
+        df = df.fillna({c: v for c, v in fill.items() if c in df.columns})
+    rows = store.write(name, df, sort_by=sort_key)
     log.info("mart %s: %d rows", name, rows)
     return rows
 

@@ -41,6 +41,8 @@ class TableStore:
         return f"{self.root}/{full}{self.suffix}"
 
     def read(self, name: str) -> DataFrame:
+        """The whole table. For JDBC, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+        ``numPartitions`` in the store's options split the read over many tasks."""
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if self.fmt == "jdbc":
             return reader.option("dbtable", self.location(name)).load()
