@@ -86,12 +86,20 @@ def spread(df: DataFrame) -> DataFrame:
     the other cores idle. Large inputs already split into many partitions and
     are returned unchanged, so no shuffle is added at scale.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    parallelism, partitions = input_parallelism(df)
+    if partitions is not None and partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
 
+def input_parallelism(df: DataFrame) -> tuple[int, int | None]:
+    """(cluster parallelism, partitions of ``df``); partitions is None where unknown."""
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect)
+        return 0, None
+
+
 class Warehouse(dict):
     """Warehouse tables by their unprefixed names (``fact_sales``, ``dim_product``, ...).
 
