@@ -40,11 +40,28 @@ def fact_orphan_keys(wh) -> DataFrame:
     return out
 
 
+def repeated_rows(df: DataFrame, cols: list[str], *extra) -> DataFrame:
+    """Rows of ``df`` equal on ``cols`` (NULLs equal) that occur more than once, with ``occurrences``.
+
+    Most rows are unique, so grouping the full rows would shuffle nearly all
+    of them. Instead a 64-bit hash of each row is counted first (8 bytes per
+    row shuffled, combined map-side), and only rows whose hash repeats are
+    grouped on their real values; a hash collision only adds a candidate that
+    this exact grouping then drops. ``extra`` adds aggregates to the result.
+    """
+    row_hash = F.xxhash64(*cols).alias("_row_hash")
+    hashed = df.select(row_hash, *df.columns)
+    repeated_hashes = (hashed.groupBy("_row_hash").count().where(F.col("count") > 1)
+                       .select("_row_hash"))
+    candidates = hashed.join(repeated_hashes, "_row_hash", "left_semi")
+    return (candidates.groupBy(*cols)
+            .agg(F.count(F.lit(1)).alias("occurrences"), *extra)
+            .where(F.col("occurrences") > 1))
+
+
 def fact_repeated_rows(wh) -> DataFrame:
     """Distinct fact rows occurring at least twice (all ten columns, NULLs equal), with counts."""
-    return (wh["fact_sales"].groupBy(*FACT_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1))
+    return repeated_rows(wh["fact_sales"], FACT_COLUMNS)
 
 
 def product_flat(wh) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.functions.blanks import is_blank
+from kibble.operators.audits import repeated_rows
 from kibble.functions.parsing import parse_date_mdy, parse_decimal, parse_int
 from kibble.schema import FEED_COLUMNS, TYPED_COLUMNS
 
@@ -67,10 +68,9 @@ def redelivered_records(staging: DataFrame) -> DataFrame:
     """Records delivered more than once: equal on all 50 feed columns, NULLs equal.
 
     One row per repeated record with how often it occurs and its first load
-    id; the extra copies are what a deduplicating load would drop. One
-    aggregation, combined map-side, so a record repeated many times never
+    id; the extra copies are what a deduplicating load would drop. Only row
+    hashes are shuffled for the unique records (see ``audits.repeated_rows``),
+    and copies are combined map-side, so a record repeated many times never
     gathers its copies in one task.
     """
-    return (staging.groupBy(*FEED_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.min("staging_id").alias("first_staging_id"))
-            .where(F.col("occurrences") > 1))
+    return repeated_rows(staging, FEED_COLUMNS, F.min("staging_id").alias("first_staging_id"))
