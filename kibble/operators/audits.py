@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
-from kibble.operators import rollups as R
 from kibble.schema import FACT_COLUMNS
 
 # dimension label -> (dimension table, key column)
@@ -22,22 +21,33 @@ FACT_REFERENCES = {
 def fact_orphan_keys(wh) -> DataFrame:
     """Per dimension: fact rows and distinct key values with no dimension row (zeros reported).
 
-    The fact is reduced to (key, rows) for all five keys in one pass (the
-    shared rollup), so each anti-join sees one row per distinct key, however
-    skewed the key is.
+    One scan of the fact emits (dimension, key) for its five keys, aggregated
+    map-side to one row per distinct key (a skewed key collapses before the
+    shuffle); one join against the five dimensions' keys, tagged the same way,
+    marks the orphans.
     """
-    parts = []
+    fact_keys = (wh["fact_sales"]
+                 .select(F.explode(F.array(*[
+                     F.struct(F.lit(label).alias("dimension"), F.col(key).alias("key"))
+                     for label, (_, key) in FACT_REFERENCES.items()])).alias("r"))
+                 .select("r.*")
+                 .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("n")))
+    known = None
     for label, (table, key) in FACT_REFERENCES.items():
-        per_key = R.sales_by(wh, key).select(key, F.col("n_sales").alias("n"))
-        orphans = per_key.join(wh[table].select(key), key, "left_anti")
-        parts.append(orphans.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
-        ).select(F.lit(label).alias("dimension"), "orphan_rows", "orphan_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = wh[table].select(F.lit(label).alias("dimension"), F.col(key).alias("key"),
+                                F.lit(True).alias("known"))
+        known = part if known is None else known.unionByName(part)
+    orphan = F.col("known").isNull()
+    found = (fact_keys.join(known.distinct(), ["dimension", "key"], "left")
+             .groupBy("dimension")
+             .agg(F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"),
+                  F.count(F.when(orphan, 1)).alias("orphan_keys")))
+    labels = wh["fact_sales"].sparkSession.createDataFrame(
+        [(label,) for label in FACT_REFERENCES], "dimension string")
+    return labels.join(found, "dimension", "left").select(
+        "dimension",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"))
 
 
 def repeated_rows(df: DataFrame, cols: list[str], *extra) -> DataFrame:

@@ -22,6 +22,7 @@ from kibble.functions.keys import date_key
 from kibble.operators import dimensions as D
 from kibble.schema import FACT_COLUMNS, MONEY_SUM
 
+
 def admission_tests() -> list[tuple[str, Column]]:
     """(reason, failing condition) pairs; a row is admitted when none holds."""
     return [

@@ -24,6 +24,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kibble.functions.blanks import not_blank
 from kibble.operators import dimensions as D
 from kibble.operators import fact as FT
 from kibble.operators.staging import type_staging
@@ -84,7 +85,7 @@ def _merge(all_rows: DataFrame, new_rows: DataFrame, store: TableStore, load_id:
     check_unique_keys({n: (store.read(n), k) for n, k in DIMENSION_KEYS.items()})
 
     # Pets of every touched email, over all its staging rows and all its customer versions.
-    touched = (typed_new.where(D.not_blank("customer_email")).select("customer_email").distinct())
+    touched = typed_new.where(not_blank("customer_email")).select("customer_email").distinct()
     typed_touched = type_staging(all_rows.join(touched, "customer_email", "left_semi"))
     customers = store.read("dim_customer").join(touched, "customer_email", "left_semi")
     pets = D.dim_customer_pet(typed_touched, customers)
