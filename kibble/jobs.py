@@ -23,6 +23,7 @@ SNAPSHOT_PREFIX = "wh_"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of ``tables_dir`` (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -51,82 +52,101 @@ def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """staging_id and the 14 typed columns parsed from the staging text, one row per staging row."""
     return staging.staging_typed(_staging(spark, tables_dir))
 
 
 def typing_failures_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed column: how many staging values are missing, unparsable or parsed."""
     return staging.typing_failures_by_column(_staging(spark, tables_dir))
 
 
 # ---- dimensions and fact from staging ----------------------------------------------------
 
 def dim_date_build(spark, tables_dir):
+    """Date dimension: each distinct sale, release or expiry date with calendar fields."""
     return dimensions.dim_date(_typed(spark, tables_dir))
 
 
 def dim_country_build(spark, tables_dir):
+    """Country dimension: distinct non-blank country texts of customers, sellers, stores, suppliers."""
     return dimensions.dim_country(_typed(spark, tables_dir))
 
 
 def dim_customer_build(spark, tables_dir):
+    """Customer dimension: one row per distinct customer attribute tuple with an email."""
     return dimensions.dim_customer(_typed(spark, tables_dir))
 
 
 def dim_customer_pet_build(spark, tables_dir):
+    """Customer pets: each pet description of an email, on every customer version of it."""
     return dimensions.dim_customer_pet(_typed(spark, tables_dir))
 
 
 def dim_seller_build(spark, tables_dir):
+    """Seller dimension: one row per distinct seller attribute tuple with an email."""
     return dimensions.dim_seller(_typed(spark, tables_dir))
 
 
 def dim_pet_category_build(spark, tables_dir):
+    """Pet category dimension: distinct non-blank pet categories."""
     return dimensions.dim_pet_category(_typed(spark, tables_dir))
 
 
 def dim_product_category_build(spark, tables_dir):
+    """Product category dimension: distinct category names per pet category."""
     return dimensions.dim_product_category(_typed(spark, tables_dir))
 
 
 def dim_product_brand_build(spark, tables_dir):
+    """Brand dimension: distinct non-blank brands."""
     return dimensions.dim_product_brand(_typed(spark, tables_dir))
 
 
 def dim_product_build(spark, tables_dir):
+    """Product dimension: one row per distinct resolved product attribute tuple with a name."""
     return dimensions.dim_product(_typed(spark, tables_dir))
 
 
 def dim_store_build(spark, tables_dir):
+    """Store dimension: one row per distinct store attribute tuple with a name."""
     return dimensions.dim_store(_typed(spark, tables_dir))
 
 
 def dim_supplier_build(spark, tables_dir):
+    """Supplier dimension: one row per distinct supplier attribute tuple with a name."""
     return dimensions.dim_supplier(_typed(spark, tables_dir))
 
 
 def fact_sales_exact(spark, tables_dir):
+    """Sales fact, one row per admitted sale, keyed to the versions the sale describes."""
     return fact.fact_sales_exact(_typed(spark, tables_dir))
 
 
 def fact_sales_natural(spark, tables_dir):
+    """Sales fact with the original lookups: a sale once per combination of matching versions."""
     return fact.fact_sales(_typed(spark, tables_dir), lookup="natural")
 
 
 def fact_rejected_sales(spark, tables_dir):
+    """Staging rows the fact leaves out, with the first admission test each fails."""
     return fact.fact_rejected_sales(_typed(spark, tables_dir))
 
 
 def feed_top_10_revenue_products(spark, tables_dir):
+    """End to end from staging: the ten product names with the highest revenue."""
     return fact.top_revenue_products_from_staging(_typed(spark, tables_dir), 10)
 
 
 def fact_policy_comparison(spark, tables_dir):
+    """Rows and revenue under both lookup policies, and how much the natural one overstates."""
     return fact.policy_comparison(_typed(spark, tables_dir))
 
 
 # ---- over the warehouse snapshot ---------------------------------------------------------
 
 def warehouse_row_counts(spark, tables_dir):
+    """Row count of each table of the warehouse snapshot."""
     wh = snapshot(spark, tables_dir)
     names = ["fact_sales", "dim_date", "dim_customer", "dim_country", "dim_product",
              "dim_product_category", "dim_store", "dim_supplier"]
@@ -134,30 +154,37 @@ def warehouse_row_counts(spark, tables_dir):
 
 
 def sales_flat_view(spark, tables_dir):
+    """Every sale with the names of its date, customer, product, category, store and supplier."""
     return audits.sales_flat_view(snapshot(spark, tables_dir))
 
 
 def product_flat(spark, tables_dir):
+    """Products expanded to their category name and release and expiry dates."""
     return audits.product_flat(snapshot(spark, tables_dir))
 
 
 def fact_orphan_keys(spark, tables_dir):
+    """Referential integrity: fact rows and keys without a dimension row, per dimension."""
     return audits.fact_orphan_keys(snapshot(spark, tables_dir))
 
 
 def fact_repeated_rows(spark, tables_dir):
+    """Fact rows that occur more than once, with how often."""
     return audits.fact_repeated_rows(snapshot(spark, tables_dir))
 
 
 def approx_distinct_customers_by_country(spark, tables_dir):
+    """Estimated distinct customer emails with sales per customer country."""
     return audits.approx_distinct_customers_by_country(snapshot(spark, tables_dir))
 
 
 def revenue_month_over_month(spark, tables_dir):
+    """Each month's revenue against the calendar month before it."""
     return periods.revenue_month_over_month(snapshot(spark, tables_dir))
 
 
 def revenue_quarter_over_quarter(spark, tables_dir):
+    """Each quarter's revenue against the calendar quarter before it."""
     return periods.revenue_quarter_over_quarter(snapshot(spark, tables_dir))
 
 
@@ -167,6 +194,7 @@ def staging_redelivered_records(spark, tables_dir):
 
 
 def revenue_year_over_year(spark, tables_dir):
+    """Each year's revenue against the calendar year before it."""
     return periods.revenue_year_over_year(snapshot(spark, tables_dir))
 
 
@@ -175,7 +203,7 @@ def report(name: str):
     def job(spark, tables_dir):
         return reports.REPORTS[name](snapshot(spark, tables_dir))
     job.__name__ = f"report_{name}"
-    job.__doc__ = reports.REPORTS[name].__doc__
+    job.__doc__ = reports.REPORTS[name].__doc__ or f"Report {name.replace('_', ' ')} over the snapshot."
     return job
 
 
@@ -185,6 +213,7 @@ def mart(name: str):
         build, key = marts.MARTS[name]
         return build(snapshot(spark, tables_dir)).orderBy(*key)
     job.__name__ = f"mart_{name}"
+    job.__doc__ = f"Mart {name.replace('_', ' ')} over the snapshot, in its declared columns and order."
     return job
 
 

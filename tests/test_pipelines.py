@@ -92,3 +92,13 @@ def test_subject_tables_stack_their_reports(spark, scratch_dir):
     wh = jobs.snapshot(spark, SMALL)
     from kibble.operators import reports
     assert per_report == {n: reports.REPORTS[n](wh).count() for n in reports.SUBJECTS["time"]}
+
+
+def test_natural_build_joins_the_written_dimensions(spark, scratch_dir):
+    counts = {r.table_name: r.row_count
+              for r in jobs.warehouse_build(spark, SMALL, scratch_dir, lookup="natural").collect()}
+    typed = type_staging(jobs.read_table(spark, SMALL, "pet_sale_staging"))
+    expected = fact.fact_sales(typed, lookup="natural")
+    written = _table(TableStore(spark, scratch_dir), "fact_sales")
+    assert counts["fact_sales"] == expected.count()
+    assert _same(written, expected)
