@@ -101,7 +101,8 @@ def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact"
     typed = type_staging(staging)
     fact = tables["fact_sales"]
     if lookup == "natural":
-        fact = FT.fact_sales(typed, {n: store.read(n) for n in D.BUILDERS}, lookup)
+        lookups = ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")
+        fact = FT.fact_sales(typed, {n: store.read(n) for n in lookups}, lookup)
     pets = D.dim_customer_pet(typed, store.read("dim_customer"))
     counts.update(run_all({"dim_customer_pet": lambda: write("dim_customer_pet", pets),
                            "fact_sales": lambda: write("fact_sales", fact)}, max_workers))
