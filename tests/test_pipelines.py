@@ -102,3 +102,32 @@ def test_natural_build_joins_the_written_dimensions(spark, scratch_dir):
     written = _table(TableStore(spark, scratch_dir), "fact_sales")
     assert counts["fact_sales"] == expected.count()
     assert _same(written, expected)
+
+
+def test_merge_interrupted_part_way_then_rerun_equals_full_rebuild(spark, scratch_dir, monkeypatch):
+    import kibble.plans.incremental as incremental
+
+    staging = jobs.read_table(spark, str(data_root() / "sf0.01"), "pet_sale_staging")
+    cutoff = int(staging.approxQuantile("staging_id", [0.5], 0.0)[0])
+    merged = TableStore(spark, f"{scratch_dir}/merged")
+    write_warehouse(staging.where(F.col("staging_id") <= cutoff), merged)
+
+    real_write = incremental.write_load
+
+    def failing_write(store, name, df, load_id, replace_all):
+        if name == "fact_sales":
+            raise RuntimeError("stopped before the fact was written")  # a simulated crash
+        return real_write(store, name, df, load_id, replace_all)
+
+    monkeypatch.setattr(incremental, "write_load", failing_write)
+    try:
+        merge_staging(staging, merged, cutoff)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(incremental, "write_load", real_write)
+    merge_staging(staging, merged, cutoff)
+
+    full = TableStore(spark, f"{scratch_dir}/full")
+    write_warehouse(staging, full)
+    for name in WAREHOUSE_TABLES:
+        assert _same(_table(merged, name), _table(full, name)), name

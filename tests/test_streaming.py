@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from kibble import jobs
 from kibble.operators import reports
-from kibble.schema import FEED_COLUMNS
+from kibble.schema import FEED_COLUMNS, STAGING_COLUMNS
 from kibble.streaming.feed_ingest import FeedIngest
 from kibble.streaming.monthly_revenue import MonthlyRevenueStream
 
@@ -65,3 +65,26 @@ def test_monthly_revenue_stream_matches_batch_report_with_late_rows(spark, scrat
     got = sorted(tuple(r) for r in stream.result().collect())
     expected = sorted(tuple(r) for r in reports.monthly_sales_trend(wh).collect())
     assert got == expected
+
+
+def test_feed_batch_replayed_after_a_crash_adds_nothing_twice(spark, scratch_dir, monkeypatch):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    ingest = FeedIngest(spark, landing, f"{scratch_dir}/staging", f"{scratch_dir}/ck", files_per_batch=4)
+    _land(landing, "f1.csv", "\n".join([HEADER, _record(1), _record(2)]) + "\n", 1)
+    _land(landing, "f2.csv", "\n".join([HEADER, _record(3)]) + "\n", 2)
+
+    real_write = FeedIngest._write
+
+    def crash_after_rows(self, parsed, batch_id):
+        parsed.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(f"{self.rows_dir}/load_batch={batch_id}")
+        raise RuntimeError("stopped before the ledger was written")  # a simulated crash
+
+    monkeypatch.setattr(FeedIngest, "_write", crash_after_rows)
+    with pytest.raises(Exception):
+        ingest.start().awaitTermination()
+    monkeypatch.setattr(FeedIngest, "_write", real_write)
+    ingest.start().awaitTermination()
+    staged = ingest.staging()
+    assert staged.count() == 3
+    assert sorted(r.id_source for r in staged.collect()) == [1, 2, 3]
