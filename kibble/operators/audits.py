@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
+from kibble.operators.skew import balanced_join, hot_keys
 from kibble.schema import FACT_COLUMNS
 
 # dimension label -> (dimension table, key column)
@@ -90,14 +91,15 @@ def product_flat(wh) -> DataFrame:
                     "release_date", "expiry_date", "rating", "reviews"))
 
 
-def sales_flat_view(wh) -> DataFrame:
+def sales_flat_view(wh, balance: bool = True) -> DataFrame:
     """Every fact row with the names of its date, customer, product, category, store and supplier.
 
     Snowflaked parents are folded into their dimension first (customer, store
     and supplier get their country name, product its category name), so the
     fact meets five left joins against dimension-sized inputs. Adaptive
-    execution broadcasts those under its size threshold and splits a skewed
-    customer key in a shuffle join.
+    execution broadcasts those under its size threshold; the customer join,
+    where one key can hold a large share of the sales, salts its hot keys
+    (``skew.balanced_join``) unless ``balance`` is off.
     """
     countries = wh["dim_country"].select("country_key", "country_name")
 
@@ -118,9 +120,12 @@ def sales_flat_view(wh) -> DataFrame:
                           "store_country_name")
     suppliers = with_country(wh["dim_supplier"].select("supplier_key", "supplier_name", "country_key"),
                              "supplier_country_name")
-    out = (wh["fact_sales"]
-           .join(dates, "date_key", "left")
-           .join(customers, "customer_key", "left")
+    fact = wh["fact_sales"]
+    with_customers = (
+        balanced_join(fact.join(dates, "date_key", "left"), customers, ["customer_key"], "left",
+                      hot=hot_keys(fact, ["customer_key"]))
+        if balance else fact.join(dates, "date_key", "left").join(customers, "customer_key", "left"))
+    out = (with_customers
            .join(products, "product_key", "left")
            .join(stores, "store_key", "left")
            .join(suppliers, "supplier_key", "left"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kibble.functions.blanks import is_blank
 from kibble.functions.keys import date_key
 from kibble.operators import dimensions as D
+from kibble.operators.skew import balanced_join, hot_keys
 from kibble.schema import FACT_COLUMNS, MONEY_SUM
 
 
@@ -70,15 +71,17 @@ def fact_sales_exact(typed: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bool = True) -> DataFrame:
     """The original lookups: one row per admitted sale and combination of matching versions.
 
     ``dims`` holds dim_customer, dim_seller, dim_product, dim_store and
     dim_supplier. Parent keys on the sale side are the same hash expressions
     the dimensions use, so a product matches on (name, brand key, category
     key), which is the same as matching the four texts of an admitted row.
-    Joins are plain equi-joins: adaptive execution broadcasts a dimension
-    whose materialized size is under its threshold and splits skewed keys.
+    Joins are equi-joins: adaptive execution broadcasts a dimension whose
+    materialized size is under its threshold. The email lookups, where one
+    customer can hold a large share of the sales, salt their hot emails
+    (``skew.balanced_join``) unless ``balance`` is off.
     """
     sales = admitted_sales(typed).select(
         F.col("id_source").alias("sale_id_source"),
@@ -108,7 +111,12 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     out = sales
     for dim, on, key in lookups:
         side = dim.select(*[F.col(d).alias(s) for d, s in on.items()], key)
-        out = out.join(side, list(on.values()), "inner")
+        cols = list(on.values())
+        if balance and cols in (["_customer_email"], ["_seller_email"]):
+            # one email can hold a large share of the sales: spread its rows over several tasks
+            out = balanced_join(out, side, cols, "inner", hot=hot_keys(sales, cols))
+        else:
+            out = out.join(side, cols, "inner")
     return out.select(*FACT_COLUMNS)
 
 
