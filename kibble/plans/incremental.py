@@ -85,10 +85,12 @@ def _merge(all_rows: DataFrame, new_rows: DataFrame, store: TableStore, load_id:
     check_unique_keys({n: (store.read(n), k) for n, k in DIMENSION_KEYS.items()})
 
     # Pets of every touched email, over all its staging rows and all its customer versions.
+    # The pet tuples are deduplicated over all rows first (combined map-side, so a hot email
+    # collapses before any shuffle); restricting the customer versions to the touched emails
+    # then restricts the pets.
     touched = typed_new.where(not_blank("customer_email")).select("customer_email").distinct()
-    typed_touched = type_staging(all_rows.join(touched, "customer_email", "left_semi"))
     customers = store.read("dim_customer").join(touched, "customer_email", "left_semi")
-    pets = D.dim_customer_pet(typed_touched, customers)
+    pets = D.dim_customer_pet(type_staging(all_rows), customers)
     existing = _others(store, "dim_customer_pet", load_id).select(*_PET_COLUMNS)
     same = [pets[c].eqNullSafe(existing[c]) for c in _PET_COLUMNS]
     cond = same[0]
