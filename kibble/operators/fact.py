@@ -108,13 +108,19 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
         (dims["dim_supplier"], {"supplier_name": "_supplier_name",
                                 "supplier_email": "_supplier_email"}, "supplier_key"),
     ]
+    # One email can hold a large share of the sales. Hot emails are found on the raw staging
+    # column (one pruned column, no typing) and their rows spread over several tasks.
+    hot = {}
+    if balance:
+        for col in ("customer_email", "seller_email"):
+            found = hot_keys(typed.select(col), [col])
+            hot[f"_{col}"] = None if found is None else found.withColumnRenamed(col, f"_{col}")
     out = sales
     for dim, on, key in lookups:
         side = dim.select(*[F.col(d).alias(s) for d, s in on.items()], key)
         cols = list(on.values())
-        if balance and cols in (["_customer_email"], ["_seller_email"]):
-            # one email can hold a large share of the sales: spread its rows over several tasks
-            out = balanced_join(out, side, cols, "inner", hot=hot_keys(sales, cols))
+        if len(cols) == 1 and hot.get(cols[0]) is not None:
+            out = balanced_join(out, side, cols, "inner", hot=hot[cols[0]])
         else:
             out = out.join(side, cols, "inner")
     return out.select(*FACT_COLUMNS)
