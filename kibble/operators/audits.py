@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
-from kibble.operators.skew import balanced_join, hot_keys
+from kibble.operators.skew import balanced_join, hot_key_sets
 from kibble.schema import FACT_COLUMNS
 
 # dimension label -> (dimension table, key column)
@@ -97,8 +97,8 @@ def sales_flat_view(wh, balance: bool = True) -> DataFrame:
     Snowflaked parents are folded into their dimension first (customer, store
     and supplier get their country name, product its category name), so the
     fact meets five left joins against dimension-sized inputs. Adaptive
-    execution broadcasts those under its size threshold; the customer join,
-    where one key can hold a large share of the sales, salts its hot keys
+    execution broadcasts those under its size threshold; each of the four
+    full-row joins salts the keys holding a large share of the sales
     (``skew.balanced_join``) unless ``balance`` is off.
     """
     countries = wh["dim_country"].select("country_key", "country_name")
@@ -121,14 +121,17 @@ def sales_flat_view(wh, balance: bool = True) -> DataFrame:
     suppliers = with_country(wh["dim_supplier"].select("supplier_key", "supplier_name", "country_key"),
                              "supplier_country_name")
     fact = wh["fact_sales"]
-    with_customers = (
-        balanced_join(fact.join(dates, "date_key", "left"), customers, ["customer_key"], "left",
-                      hot=hot_keys(fact, ["customer_key"]))
-        if balance else fact.join(dates, "date_key", "left").join(customers, "customer_key", "left"))
-    out = (with_customers
-           .join(products, "product_key", "left")
-           .join(stores, "store_key", "left")
-           .join(suppliers, "supplier_key", "left"))
+    lookups = [(customers, "customer_key"), (products, "product_key"), (stores, "store_key"),
+               (suppliers, "supplier_key")]
+    # Any of these keys can hold a large share of the sales; their hot values (one job for all
+    # four) are spread over several tasks. The date dimension is a calendar and always small.
+    hot = hot_key_sets(fact, {key: [key] for _, key in lookups}) if balance else {}
+    out = fact.join(dates, "date_key", "left")
+    for dim, key in lookups:
+        if hot.get(key) is not None:
+            out = balanced_join(out, dim, [key], "left", hot=hot[key])
+        else:
+            out = out.join(dim, key, "left")
     return out.select(
         "sale_id_source", "full_date", "customer_email", "customer_country_name", "product_name",
         "product_category_name", "rating", "reviews", "store_name", "store_city", "store_country_name",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kibble.functions.blanks import is_blank
 from kibble.functions.keys import date_key
 from kibble.operators import dimensions as D
-from kibble.operators.skew import balanced_join, hot_keys
+from kibble.operators.skew import balanced_join, hot_key_sets
 from kibble.schema import FACT_COLUMNS, MONEY_SUM
 
 
@@ -98,34 +98,53 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
         F.col("supplier_email").alias("_supplier_email"),
         *_measures(),
     )
+    # (dimension, {dimension column: sale column}, key, {sale column: expression over staging},
+    #  the staging columns those expressions read)
     lookups = [
-        (dims["dim_customer"], {"customer_email": "_customer_email"}, "customer_key"),
-        (dims["dim_seller"], {"seller_email": "_seller_email"}, "seller_key"),
+        (dims["dim_customer"], {"customer_email": "_customer_email"}, "customer_key",
+         {"_customer_email": F.col("customer_email")}, ["customer_email"]),
+        (dims["dim_seller"], {"seller_email": "_seller_email"}, "seller_key",
+         {"_seller_email": F.col("seller_email")}, ["seller_email"]),
         (dims["dim_product"], {"product_name": "_product_name", "brand_key": "_brand_key",
-                               "category_key": "_category_key"}, "product_key"),
+                               "category_key": "_category_key"}, "product_key",
+         {"_product_name": F.col("product_name"), "_brand_key": D.brand_key_expr(),
+          "_category_key": D.product_category_key_expr()},
+         ["product_name", "product_brand", "product_category", "pet_category"]),
         (dims["dim_store"], {"store_name": "_store_name", "city": "_store_city",
-                             "country_key": "_store_country_key"}, "store_key"),
+                             "country_key": "_store_country_key"}, "store_key",
+         {"_store_name": F.col("store_name"), "_store_city": F.col("store_city"),
+          "_store_country_key": D.country_key_of("store_country")},
+         ["store_name", "store_city", "store_country"]),
         (dims["dim_supplier"], {"supplier_name": "_supplier_name",
-                                "supplier_email": "_supplier_email"}, "supplier_key"),
+                                "supplier_email": "_supplier_email"}, "supplier_key",
+         {"_supplier_name": F.col("supplier_name"), "_supplier_email": F.col("supplier_email")},
+         ["supplier_name", "supplier_email"]),
     ]
-    # One email can hold a large share of the sales. Hot emails are found on the raw staging
-    # column (one pruned column, no typing) and their rows spread over several tasks.
-    hot = {}
-    if balance:
-        for col in ("customer_email", "seller_email"):
-            found = hot_keys(typed.select(col), [col])
-            hot[f"_{col}"] = None if found is None else found.withColumnRenamed(col, f"_{col}")
+    hot = _hot_lookup_keys(typed, lookups) if balance else {}
     out = sales
-    for dim, on, key in lookups:
+    for dim, on, key, _, _ in lookups:
         side = dim.select(*[F.col(d).alias(s) for d, s in on.items()], key)
         cols = list(on.values())
-        if len(cols) == 1 and hot.get(cols[0]) is not None:
-            out = balanced_join(out, side, cols, "inner", hot=hot[cols[0]])
+        if hot.get(key) is not None:
+            out = balanced_join(out, side, cols, "inner", hot=hot[key])
         else:
             out = out.join(side, cols, "inner")
     return out.select(*FACT_COLUMNS)
 
 
+def _hot_lookup_keys(typed: DataFrame, lookups) -> dict:
+    """Hot lookup values per lookup, found on the raw staging text in one job.
+
+    A lookup value is a function of a few raw columns, so hot raw tuples are
+    found first (pruned columns, no hashing per row) and only those few
+    tuples are turned into lookup values.
+    """
+    found = hot_key_sets(typed, {key: raw for _, _, key, _, raw in lookups})
+    return {key: None if found[key] is None else found[key].select(
+                *[e.alias(name) for name, e in exprs.items()])
+            for _, _, key, exprs, _ in lookups}
+
+
 def fact_rejected_sales(typed: DataFrame) -> DataFrame:
     """Staging rows the fact leaves out, with the first admission test each fails."""
     reason = None

@@ -13,7 +13,7 @@ hot key is joined by ``buckets`` tasks. Every other key joins as usual.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,21 +28,37 @@ def hot_keys(df: DataFrame, cols: Sequence[str], share: float = DEFAULT_SHARE,
              min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame | None:
     """Key values of ``df`` holding more than ``share`` of its rows (and more than ``min_rows``).
 
-    Returns None when there are none.
-    Each such key has more than ``share`` of the rows, so there are fewer
-    than ``1 / share`` of them: what is collected and later broadcast is
-    bounded whatever the data size. Two small jobs: a row count and a
-    per-key count combined map-side.
+    Returns None when there are none. Each such key has more than ``share``
+    of the rows, so there are fewer than ``1 / share`` of them: what is
+    collected and later broadcast is bounded whatever the data size.
+    """
+    return hot_key_sets(df, {"keys": list(cols)}, share, min_rows)["keys"]
+
+
+def hot_key_sets(df: DataFrame, sets: Mapping[str, Sequence[str]], share: float = DEFAULT_SHARE,
+                 min_rows: int = DEFAULT_MIN_ROWS) -> dict[str, DataFrame | None]:
+    """``hot_keys`` for several key column sets of ``df`` at once.
+
+    Two jobs in all: a row count and one ``GROUPING SETS`` aggregate over
+    every set (combined map-side). At most ``len(sets) / share`` rows reach
+    the driver. Returns, per set name, its hot key values or None.
     """
     total = df.agg(F.count(F.lit(1)).alias("t")).collect()[0]["t"]
+    out: dict[str, DataFrame | None] = {name: None for name in sets}
     if not total:
-        return None
+        return out
     threshold = max(1, min_rows, int(total * share))
-    hot = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > threshold).select(*cols).collect())
-    if not hot:
-        return None
-    return df.sparkSession.createDataFrame(hot, df.select(*cols).schema)
+    all_cols = list(dict.fromkeys(c for cols in sets.values() for c in cols))
+    ids = {name: sum(1 << (len(all_cols) - 1 - i) for i, c in enumerate(all_cols) if c not in cols)
+           for name, cols in sets.items()}
+    rows = (df.groupingSets([list(cols) for cols in sets.values()], *all_cols)
+            .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set"))
+            .where(F.col("_n") > threshold).drop("_n").collect())
+    for name, cols in sets.items():
+        hot = [tuple(r[c] for c in cols) for r in rows if r["_set"] == ids[name]]
+        if hot:
+            out[name] = df.sparkSession.createDataFrame(hot, df.select(*cols).schema)
+    return out
 
 
 def balanced_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",

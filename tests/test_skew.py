@@ -45,3 +45,40 @@ def test_hot_keys_join_on_a_salt(spark, skewed):
     assert "_salt" in plan
     plain = balanced_join(big, small, ["email"], "inner", share=0.1, min_rows=10_000)
     assert "_salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hot_key_sets_finds_each_set(spark):
+    # made-up rows: 'a' dominates column x, ('p', 1) dominates the pair (y, z)
+    rows = [("a", "q", 2)] * 50 + [("a", "p", 1)] * 30 + [(f"b{i}", "p", 1) for i in range(60)] \
+        + [(f"c{i}", f"r{i}", i) for i in range(60)]
+    df = spark.createDataFrame(rows, "x string, y string, z int")
+    from kibble.operators.skew import hot_key_sets
+    found = hot_key_sets(df, {"x": ["x"], "yz": ["y", "z"]}, share=0.2, min_rows=1)
+    assert [tuple(r) for r in found["x"].collect()] == [("a",)]
+    assert sorted(tuple(r) for r in found["yz"].collect()) == [("p", 1), ("q", 2)]
+
+
+def test_salted_natural_fact_and_flat_view_equal_plain_joins(spark, monkeypatch):
+    from conftest import data_root
+    from kibble import jobs
+    from kibble.operators import audits, dimensions, fact, skew
+    from kibble.operators.staging import type_staging
+
+    def eager(df, sets, share=0.05, min_rows=1):
+        return skew.hot_key_sets(df, sets, share, min_rows)
+
+    monkeypatch.setattr(fact, "hot_key_sets", eager)
+    monkeypatch.setattr(audits, "hot_key_sets", eager)
+    typed = type_staging(jobs.read_table(spark, str(data_root() / "sf0.01"), "pet_sale_staging"))
+    dims = {n: dimensions.BUILDERS[n](typed) for n in
+            ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")}
+    salted = fact.fact_sales_natural(typed, dims, balance=True)
+    plain = fact.fact_sales_natural(typed, dims, balance=False)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+    wh = jobs.snapshot(spark, str(data_root() / "odd"))
+    salted = audits.sales_flat_view(wh, balance=True)
+    plain = audits.sales_flat_view(wh, balance=False)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
