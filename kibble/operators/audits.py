@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
-from kibble.operators.skew import balanced_join, hot_key_sets
+from kibble.operators.skew import balanced_join, hot_key_sets, hot_keys
 from kibble.schema import FACT_COLUMNS
 
 # dimension label -> (dimension table, key column)
@@ -58,13 +58,19 @@ def repeated_rows(df: DataFrame, cols: list[str], *extra) -> DataFrame:
     of them. Instead a 64-bit hash of each row is counted first (8 bytes per
     row shuffled, combined map-side), and only rows whose hash repeats are
     grouped on their real values; a hash collision only adds a candidate that
-    this exact grouping then drops. ``extra`` adds aggregates to the result.
+    this exact grouping then drops. A group of copies holding a large share
+    of the rows is salted when its rows are picked out, and its copies are
+    combined map-side before the final shuffle. ``extra`` adds aggregates.
     """
     row_hash = F.xxhash64(*cols).alias("_row_hash")
     hashed = df.select(row_hash, *df.columns)
-    repeated_hashes = (hashed.groupBy("_row_hash").count().where(F.col("count") > 1)
-                       .select("_row_hash"))
-    candidates = hashed.join(repeated_hashes, "_row_hash", "left_semi")
+    repeated = hashed.groupBy("_row_hash").count().where(F.col("count") > 1)
+    hot = hot_keys(hashed, ["_row_hash"])
+    if hot is not None:
+        candidates = balanced_join(hashed, repeated.select("_row_hash"), ["_row_hash"], "left_semi",
+                                   hot=hot)
+    else:
+        candidates = hashed.join(repeated.select("_row_hash"), "_row_hash", "left_semi")
     return (candidates.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("occurrences"), *extra)
             .where(F.col("occurrences") > 1))

@@ -66,9 +66,10 @@ def balanced_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str
                   share: float = DEFAULT_SHARE, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """``big.join(small, on, how)`` with the hot keys of ``big`` spread over ``buckets`` tasks.
 
-    ``how`` is "inner" or "left" (rows of ``big`` are never multiplied by the
-    salting: each big row gets exactly one salt and meets every small row of
-    its key once). ``hot`` may be given; otherwise it is found with ``hot_keys``.
+    ``how`` is "inner", "left" or "left_semi" (rows of ``big`` are never
+    multiplied by the salting: each big row gets exactly one salt and meets
+    every small row of its key once). ``hot`` may be given; otherwise it is
+    found with ``hot_keys``.
     """
     on = list(on)
     if hot is None:

@@ -82,3 +82,14 @@ def test_salted_natural_fact_and_flat_view_equal_plain_joins(spark, monkeypatch)
     plain = audits.sales_flat_view(wh, balance=False)
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_repeated_rows_with_a_dominant_group_of_copies(spark, monkeypatch):
+    from kibble.operators import audits, skew
+
+    # made-up rows: one record copied 300 times next to 100 unique records and a pair
+    rows = [("same", 1)] * 300 + [(f"u{i}", i) for i in range(100)] + [("pair", 2)] * 2
+    df = spark.createDataFrame(rows, "name string, n int")
+    monkeypatch.setattr(audits, "hot_keys", lambda d, c: skew.hot_keys(d, c, share=0.1, min_rows=1))
+    got = sorted(tuple(r) for r in audits.repeated_rows(df, ["name", "n"]).collect())
+    assert got == [("pair", 2, 2), ("same", 1, 300)]
