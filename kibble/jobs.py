@@ -173,6 +173,11 @@ def fact_repeated_rows(spark, tables_dir):
     return audits.fact_repeated_rows(snapshot(spark, tables_dir))
 
 
+def customer_versions_by_email(spark, tables_dir):
+    """Emails with several customer versions in the snapshot, and which attributes changed."""
+    return audits.customer_versions_by_email(snapshot(spark, tables_dir))
+
+
 def approx_distinct_customers_by_country(spark, tables_dir):
     """Estimated distinct customer emails with sales per customer country."""
     return audits.approx_distinct_customers_by_country(snapshot(spark, tables_dir))

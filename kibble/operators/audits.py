@@ -155,3 +155,25 @@ def approx_distinct_customers_by_country(wh, rsd: float = 0.01) -> DataFrame:
             .groupBy(F.col("country_name").alias("customer_country"))
             .agg(F.approx_count_distinct("customer_email", rsd).cast("bigint")
                  .alias("approx_customer_count")))
+
+
+# Customer attributes that can change between versions of one email, in column order.
+CUSTOMER_VERSION_ATTRIBUTES = ["first_name", "last_name", "age", "country_key", "postal_code"]
+
+
+def customer_versions_by_email(wh) -> DataFrame:
+    """Emails with more than one customer version: how many, and which attributes differ.
+
+    An attribute differs when it takes more than one value among the email's
+    versions, NULL counting as a value. One aggregation over the customer
+    dimension; a hot email has only its few versions, not its sales.
+    """
+    attrs = CUSTOMER_VERSION_ATTRIBUTES
+    per_email = (wh["dim_customer"].groupBy("customer_email")
+                 .agg(F.count(F.lit(1)).alias("versions"),
+                      *[F.count_distinct(F.struct(F.col(a))).alias(f"_values_{a}") for a in attrs])
+                 .where(F.col("versions") > 1))
+    changed = F.filter(F.array(*[F.when(F.col(f"_values_{a}") > 1, F.lit(a)) for a in attrs]),
+                       lambda name: name.isNotNull())
+    return per_email.select("customer_email", F.col("versions").cast("bigint").alias("versions"),
+                            changed.alias("changed_attributes"))

@@ -82,3 +82,13 @@ SELECT {", ".join(FEED_COLUMNS)}, CAST(count(*) AS BIGINT) AS occurrences,
        min(staging_id) AS first_staging_id
 FROM pet_sale_staging GROUP BY ALL HAVING count(*) > 1
 """
+
+# Emails with several customer versions and the attributes that differ (NULL counts as a value).
+CUSTOMER_VERSIONS_BY_EMAIL_SQL = """
+SELECT customer_email, CAST(count(*) AS BIGINT) AS versions,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN count(DISTINCT {{'v': {a}}}) > 1 THEN '{a}' END"
+    for a in ["first_name", "last_name", "age", "country_key", "postal_code"]) + """], lambda x: x IS NOT NULL)
+         AS changed_attributes
+FROM wh_dim_customer GROUP BY customer_email HAVING count(*) > 1
+"""

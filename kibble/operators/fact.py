@@ -79,9 +79,10 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
     the dimensions use, so a product matches on (name, brand key, category
     key), which is the same as matching the four texts of an admitted row.
     Joins are equi-joins: adaptive execution broadcasts a dimension whose
-    materialized size is under its threshold. The email lookups, where one
-    customer can hold a large share of the sales, salt their hot emails
-    (``skew.balanced_join``) unless ``balance`` is off.
+    materialized size is under its threshold. Any lookup value (an email, a
+    best-selling product, a large store) can hold a large share of the sales,
+    so every lookup salts its hot values (``skew.balanced_join``), found for
+    all five in one job, unless ``balance`` is off.
     """
     sales = admitted_sales(typed).select(
         F.col("id_source").alias("sale_id_source"),

@@ -44,6 +44,8 @@ CASES = {
                                      audits_sql.REVENUE_QUARTER_OVER_QUARTER_SQL),
     "staging_redelivered_records": (jobs.staging_redelivered_records,
                                     audits_sql.STAGING_REDELIVERED_RECORDS_SQL),
+    "customer_versions_by_email": (jobs.customer_versions_by_email,
+                                   audits_sql.CUSTOMER_VERSIONS_BY_EMAIL_SQL),
 }
 CASES.update({f"report_{n}": (getattr(jobs, f"report_{n}"), sql)
               for n, sql in reports_sql.REPORTS_SQL.items()})
