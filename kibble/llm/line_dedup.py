@@ -7,8 +7,8 @@ by place in the document. Lines without words always stay.
 
 Near lines meet through their deletion neighbourhood. Each line emits a key for every way to leave
 one word out, and one for the whole line; lines within one edit share a key. Only the earliest line
-of a key is looked up, never all pairs. Before that, halves rule out most lines: one edit leaves one
-half of the shorter line intact, so a line that shares neither half with another has no partner.
+of a key is looked up, never all pairs. Before that, most lines are ruled out by their ends: one edit
+leaves the start or the end of a line intact, so a line that shares neither has no partner.
 """
 
 from __future__ import annotations
@@ -30,18 +30,24 @@ def _line_words(line: Column) -> Column:
     return words(F.lower(line))
 
 
-def _halves(tokens: Column) -> Column:
-    """Hashes of the halves that a partner with as many words, one more or one fewer shares."""
+def _ends(tokens: Column) -> Column:
+    """Hashes of the first and last words of a line, a quarter to half of it on either side.
+
+    One edit leaves one of the two ends intact. How many words they hold changes at few lengths;
+    a line just longer than such a length emits its ends in both sizes.
+    """
     n = F.size(tokens)
 
-    def pair(shorter: Column) -> list[Column]:
-        head = F.floor(shorter / 2).cast("int")
-        tail = shorter - head
-        return [F.xxhash64(F.lit(0), head, F.slice(tokens, F.lit(1), head)),
-                F.xxhash64(F.lit(1), tail, F.slice(tokens, n - tail + 1, tail))]
+    def held(length: Column) -> Column:
+        doublings = F.floor(F.log2(F.greatest(length / NEAR_WORDS, F.lit(1.0))))
+        return (NEAR_WORDS // 2 * F.pow(F.lit(2.0), doublings)).cast("int")
+
+    def pair(size: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(0), size, F.slice(tokens, F.lit(1), size)),
+                F.xxhash64(F.lit(1), size, F.slice(tokens, n - size + 1, size))]
 
-    return F.when(n >= NEAR_WORDS, F.array_distinct(F.array(*pair(n), *pair(n - 1)))).otherwise(
-        F.array().cast("array<bigint>"))
+    return F.when(n < NEAR_WORDS, F.array().cast("array<bigint>")).when(
+        held(n) == held(n - 1), F.array(*pair(held(n)))).otherwise(F.array(*pair(held(n)), *pair(held(n - 1))))
 
 
 def _document(doc_id: str, text: str) -> list[Column]:
@@ -50,18 +56,23 @@ def _document(doc_id: str, text: str) -> list[Column]:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``at`` (document and place), ``tokens`` and the line's two digests, for lines with words."""
+    """``at`` (document and place) and ``body`` of every line."""
     split = docs.select(*_document(doc_id, text), F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    tokens = split.select(F.struct("id", "h", "line").alias("at"), _line_words(F.col("body")).alias("tokens"))
-    return tokens.where(F.size("tokens") > 0).select(
-        "at", "tokens", F.xxhash64("tokens").alias("d1"), F.xxhash64(F.lit(1), "tokens").alias("d2"))
+    return split.select(F.struct("id", "h", "line").alias("at"), "body")
+
+
+def _spelled(lines: DataFrame) -> DataFrame:
+    """``at``, ``tokens`` and the two digests of lines with words."""
+    tokens = lines.select("at", _line_words(F.col("body")).alias("tokens")).where(F.size("tokens") > 0)
+    joined = tokens.withColumn("plain", F.array_join("tokens", " "))
+    return joined.select("at", "tokens", F.xxhash64("plain").alias("d1"), F.xxhash64(F.lit(1), "plain").alias("d2"))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """Digests and first places of the distinct lines that share a half with another."""
-    halves = distinct.select(*LINE, "at", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
-    return halves.join(shared, "half", "left_semi").groupBy(*LINE).agg(F.min("at").alias("at"))
+    """Digests and first places of the distinct lines that share an end with another."""
+    ends = distinct.select(*LINE, "at", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
+    return ends.join(shared, "end", "left_semi").groupBy(*LINE).agg(F.min("at").alias("at"))
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
@@ -103,7 +114,7 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
 def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Digests of the distinct lines that are one edit from a line that first stands earlier."""
     wanted = _candidates(distinct).select("at")
-    lines = stored(_lines(docs, doc_id, text).join(wanted, "at", "left_semi"), "near-lines")
+    lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted, "at", "left_semi")), "near-lines")
     keys = stored(_neighbourhood(lines), "line-keys")
     place = F.struct("at", "out")
     first = keys.groupBy("key").agg(*[
@@ -125,9 +136,10 @@ def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str)
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``h`` (hash of the text) of documents with lines to drop, and their places from 0."""
-    slim = stored(_lines(docs, doc_id, text).select("at", *LINE, _halves(F.col("tokens")).alias("halves")), "lines")
+    slim = stored(_spelled(_lines(docs, doc_id, text)).select(
+        "at", *LINE, _ends(F.col("tokens")).alias("ends")), "lines")
     distinct = slim.groupBy(*LINE).agg(F.min("at").alias("at"), F.max("at").alias("last"),
-                                       F.first("halves").alias("halves"))
+                                       F.first("ends").alias("ends"))
     near = _near_earlier(distinct, docs, doc_id, text).withColumn("near", F.lit(True))
     marked = distinct.select(*LINE, F.col("at").alias("first"), "last").join(near, LINE, "left").where(
         "near or first < last")
