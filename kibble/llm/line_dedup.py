@@ -63,26 +63,28 @@ def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _spelled(lines: DataFrame) -> DataFrame:
     """``at``, ``tokens`` and the two digests of lines with words."""
-    tokens = lines.select("at", _line_words(F.col("body")).alias("tokens")).where(F.size("tokens") > 0)
+    worded = lines.where(F.col("body").rlike(r"[^\x20\x09-\x0D]"))
+    tokens = worded.select("at", _line_words(F.col("body")).alias("tokens"))
     joined = tokens.withColumn("plain", F.array_join("tokens", " "))
     return joined.select("at", "tokens", F.xxhash64("plain").alias("d1"), F.xxhash64(F.lit(1), "plain").alias("d2"))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
-    """Digests and first places of the distinct lines that share an end with another."""
-    ends = distinct.select(*LINE, "at", F.explode("ends").alias("end"))
+    """First places of the distinct lines that share an end with another."""
+    ends = distinct.select("d1", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
-    return ends.join(shared, "end", "left_semi").groupBy(*LINE).agg(F.min("at").alias("at"))
+    found = ends.join(shared, "end", "left_semi").select("d1").distinct()
+    return distinct.join(found, "d1", "left_semi").select("at")
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """A row for each key of each line: ``key``, ``role``, the line's ``at`` and the word left out.
+    """A row for each key of each line: ``key``, ``role`` and the word left out.
 
     Sums of word hashes that depend on the word's place give the key of a line without its i-th word
     from running totals, so a line of n words costs n steps. Roles: ``gap`` keys also hold the place
     and join lines that differ in that word; a ``cut`` line joins the ``whole`` line it becomes.
     """
-    spelled = lines.select(*LINE, "at", F.size("tokens").alias("n"), F.posexplode("tokens").alias("i", "word"))
+    spelled = lines.select(*LINE, F.size("tokens").alias("n"), F.posexplode("tokens").alias("i", "word"))
 
     def place_hash(seed: int, place: Column) -> Column:
         return F.xxhash64(F.lit(seed), "word", place).bitwiseAND(F.lit(HASH_MASK))
@@ -108,14 +110,18 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     whole = F.struct(F.xxhash64(F.lit("rest"), "n", "all2", "all3").alias("key"),
                      F.lit("whole").alias("role"), F.lit(-1).alias("out"))
     emitted = F.when(F.col("i") == 0, F.array(*keys, whole)).otherwise(F.array(*keys))
-    return sums.select(*LINE, "at", F.inline(emitted))
+    return sums.select(*LINE, F.inline(emitted))
 
 
 def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Digests of the distinct lines that are one edit from a line that first stands earlier."""
-    wanted = _candidates(distinct).select("at")
+    wanted = _candidates(distinct)
     lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted, "at", "left_semi")), "near-lines")
     keys = stored(_neighbourhood(lines), "line-keys")
+    # Keys of one line only, which are nearly all, are dropped before places are compared.
+    several = keys.groupBy("key").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
+    keys = stored(keys.join(several.select("key"), "key", "left_semi"), "shared-keys").join(
+        lines.select(*LINE, "at"), LINE)
     place = F.struct("at", "out")
     first = keys.groupBy("key").agg(*[
         F.min(F.when(F.col("role") == role, place)).alias(role) for role in ("gap", "cut", "whole")])
