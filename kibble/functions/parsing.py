@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Accepted text shapes.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Accepted text shapes; \z, unlike $, doesn't match before a final line end.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _trimmed(c: str | Column) -> Column:
@@ -42,7 +42,6 @@ def parse_date_mdy(c: str | Column) -> Column:
 
     The date is assembled from validated parts with ``make_date``, so ISO text,
     two-digit years, trailing times and impossible days such as 2/30 give NULL.
-    One pattern test guards a single ``split``; no regex capture runs per part.
     """
     t = _trimmed(c)
     parts = F.split(t, "/", 3)

@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kibble.operators import audits, dimensions, fact, marts, periods, reports, staging
-from kibble.plans.publish import publish_marts, publish_reports, publish_subject_tables
-from kibble.plans.refresh import full_refresh
+from kibble.plans.publish import publish_mart, publish_marts, publish_reports, publish_subject_tables
+from kibble.plans.refresh import full_refresh, load_staging
 from kibble.plans.warehouse import write_warehouse
 from kibble.session import run_folder
-from kibble.sources.feed import load_feed
 from kibble.sources.tables import TableStore, Warehouse, spread, table_row_counts
 
 SNAPSHOT_PREFIX = "wh_"
@@ -46,9 +45,14 @@ def _out_store(spark, out_dir, label) -> TableStore:
 
 # ---- loading and typing --------------------------------------------------------------------
 
-def feed_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows parsed from every delivered CSV file (fails on a malformed record)."""
-    return load_feed(read_table(spark, tables_dir, "feed_csv_files"))
+def feed_csv_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replaces the staging table with the rows of every delivered CSV file and returns it.
+
+    Fails on a malformed record, before the old table is touched.
+    """
+    store = _out_store(spark, out_dir, "staging")
+    load_staging(read_table(spark, tables_dir, "feed_csv_files"), store)
+    return store.read("staging")
 
 
 def staging_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,10 +217,11 @@ def report(name: str):
 
 
 def mart(name: str):
-    """A job computing mart ``name`` over the snapshot, in its declared columns and order."""
-    def job(spark, tables_dir):
-        build, key = marts.MARTS[name]
-        return build(snapshot(spark, tables_dir)).orderBy(*key)
+    """A job replacing mart ``name`` from the snapshot and returning it in its declared order."""
+    def job(spark, tables_dir, out_dir: str | None = None):
+        store = _out_store(spark, out_dir, f"mart-{name}")
+        publish_mart(snapshot(spark, tables_dir), name, store)
+        return store.read(name).orderBy(*marts.MARTS[name][1])
     job.__name__ = f"mart_{name}"
     job.__doc__ = f"Mart {name.replace('_', ' ')} over the snapshot, in its declared columns and order."
     return job

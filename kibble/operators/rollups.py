@@ -90,12 +90,16 @@ def mean_price() -> Column:
 
 
 def mean_rating() -> Column:
-    """Sale-weighted mean of a per-key ``rating`` column: each sale counts the rating once."""
+    """Sale-weighted mean of a per-key ``rating`` column: each sale counts the rating once.
+
+    The division is decimal, so products whose sales all carry one rating get exactly that rating,
+    however many sales they have; ranks and the test for constant ratings rely on it.
+    """
     rated = F.col("rating").isNotNull()
     return F.try_divide(
-        F.sum(F.when(rated, F.col("rating") * F.col("n_sales"))).cast("double"),
-        F.sum(F.when(rated, F.col("n_sales"))),
-    )
+        F.sum(F.when(rated, F.col("rating") * F.col("n_sales"))).cast("decimal(20,1)"),
+        F.sum(F.when(rated, F.col("n_sales"))).cast("decimal(18,0)"),
+    ).cast("double")
 
 
 def review_total() -> Column:

@@ -7,11 +7,12 @@ match), attaches pet descriptions to every customer version of a touched
 email, and appends the new sales to the fact. Existing rows and keys never
 change, and the result equals a full rebuild over all staging rows.
 
-Every table keeps each load in its own ``load_id`` partition; a merge writes
-partition ``load_id=<lower bound>`` with dynamic partition overwrite, and
-records ``(load_id, high)`` in ``_merge_log`` only after all twelve tables are
-written. A rerun of an interrupted merge has the same lower bound, so it
-rewrites the same partitions; a repeated merge finds the high-water mark in
+Every table keeps each load in its own ``load_id`` partition: 0 is the full
+build, and the n-th merge after it is n. A merge writes its partition with
+dynamic partition overwrite, and records ``(load_id, low, high)`` in
+``_merge_log`` only after all twelve tables are written. A rerun of an
+interrupted merge has the same number, so it rewrites the same partitions; a
+full build empties the log; a repeated merge finds the high-water mark in
 the log and has nothing left to add. Only the ``exact`` lookup merges
 incrementally: under ``natural`` a new customer version changes the fan-out
 of old sales, which needs a rebuild.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +31,29 @@ from kibble.operators import dimensions as D
 from kibble.operators import fact as FT
 from kibble.operators.staging import type_staging
 from kibble.plans.parallel import run_all
-from kibble.plans.warehouse import LOAD_ID, check_unique_keys, partitioned, write_load
+from kibble.plans.warehouse import (LOAD_ID, MERGE_LOG, MERGE_LOG_COLUMNS, check_unique_keys, partitioned,
+                                    write_load)
 from kibble.schema import DIMENSION_KEYS, WAREHOUSE_TABLES
 from kibble.sources.tables import TableStore, table_row_counts
 
 log = logging.getLogger("kibble")
 
-MERGE_LOG = "_merge_log"
 _PET_COLUMNS = ["customer_key", "customer_pet_type", "customer_pet_name", "customer_pet_breed"]
 
 
-def _merged_high(store: TableStore) -> int | None:
+def _merges_done(store: TableStore) -> tuple[int, int | None]:
+    """Merges completed since the last full build, and the highest staging_id they reached.
+
+    Only a missing log means that there were none; any other error stops the merge.
+    """
     try:
-        row = store.read(MERGE_LOG).agg(F.max("high").alias("high")).collect()[0]
-    except Exception:  # no merge has completed yet
-        return None
-    return row["high"]
+        log_rows = store.spark.read.schema(MERGE_LOG_COLUMNS).parquet(store.location(MERGE_LOG))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return 0, None
+        raise
+    row = log_rows.agg(F.count("*").alias("merges"), F.max("high").alias("high")).first()
+    return row["merges"], row["high"]
 
 
 def _others(store: TableStore, name: str, load_id: int) -> DataFrame:
@@ -56,15 +65,16 @@ def merge_staging(staging: DataFrame, store: TableStore, cutoff: int) -> DataFra
     """Merges staging rows with ``staging_id > cutoff``; returns (table_name, row_count) totals."""
     if not partitioned(store):
         raise ValueError("incremental merges need a file store (Parquet or another file format)")
-    done = _merged_high(store)
+    merges, done = _merges_done(store)
+    load_id = merges + 1
     low = max(cutoff, done) if done is not None else cutoff
     new = staging.where(F.col("staging_id") > F.lit(low))
     high = new.agg(F.max("staging_id").alias("h")).collect()[0]["h"]
     if high is not None:
-        _merge(staging.where(F.col("staging_id") <= F.lit(high)), new, store, low)
-        store.spark.createDataFrame([(low, low, high)], "load_id bigint, low bigint, high bigint") \
+        _merge(staging.where(F.col("staging_id") <= F.lit(high)), new, store, load_id)
+        store.spark.createDataFrame([(load_id, low, high)], MERGE_LOG_COLUMNS) \
             .write.mode("append").parquet(store.location(MERGE_LOG))
-        log.info("merged staging rows %d < staging_id <= %d as load %d", low, high, low)
+        log.info("merged staging rows %d < staging_id <= %d as load %d", low, high, load_id)
     return table_row_counts({t: store.read(t) for t in WAREHOUSE_TABLES})
 
 

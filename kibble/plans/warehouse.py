@@ -54,6 +54,8 @@ def check_unique_keys(tables: dict[str, tuple[DataFrame, str]]) -> None:
 
 
 LOAD_ID = "load_id"
+MERGE_LOG = "_merge_log"
+MERGE_LOG_COLUMNS = "load_id bigint, low bigint, high bigint"
 
 
 def partitioned(store: TableStore) -> bool:
@@ -85,8 +87,11 @@ def write_warehouse(staging: DataFrame, store: TableStore, lookup: str = "exact"
     come after. A failed write raises and stops the run. Keys are
     deterministic, so a rerun (also after a stop part-way) rewrites identical
     tables. File stores hold the build as partition ``load_id=0``; merges add
-    partitions.
+    partitions from 1 on. The log of merges into the previous build is emptied
+    first, since the new build holds none of them.
     """
+    if partitioned(store):
+        store.spark.createDataFrame([], MERGE_LOG_COLUMNS).write.mode("overwrite").parquet(store.location(MERGE_LOG))
     tables = build_warehouse(staging, lookup)
 
     def write(name, df):

@@ -131,3 +131,23 @@ def test_merge_interrupted_part_way_then_rerun_equals_full_rebuild(spark, scratc
     write_warehouse(staging, full)
     for name in WAREHOUSE_TABLES:
         assert _same(_table(merged, name), _table(full, name)), name
+
+
+def test_merge_above_row_zero_after_a_rebuild_in_the_same_store(spark, scratch_dir):
+    """The base build stays when rows start at 0, and merges into an earlier build don't count."""
+    staging = jobs.read_table(spark, str(data_root() / "sf0.001"), "pet_sale_staging")
+    first = staging.agg(F.min("staging_id")).first()[0]
+    staging = staging.withColumn("staging_id", F.col("staging_id") - first)
+    store = TableStore(spark, scratch_dir)
+    for _ in range(2):
+        write_warehouse(staging.where("staging_id <= 0"), store)
+        merge_staging(staging, store, 0)
+    assert _same(_table(store, "fact_sales"), fact.fact_sales_exact(type_staging(staging)))
+
+
+def test_mart_job_replaces_its_table_and_returns_it(spark, scratch_dir):
+    for _ in range(2):
+        returned = jobs.mart_yearly_sales_trends(spark, SMALL, scratch_dir)
+    stored = TableStore(spark, scratch_dir).read("yearly_sales_trends")
+    assert returned.columns == stored.columns
+    assert returned.collect() == sorted(stored.collect()) and returned.count() > 0
