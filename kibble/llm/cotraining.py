@@ -76,7 +76,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit(shares: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> View:
     """Logistic regression by accelerated gradient steps."""
-    scale = np.sqrt((shares**2).mean(axis=0)) + 1e-3
+    # The floor keeps rare buckets, which are mostly noise, from weighing as much as common ones.
+    scale = np.sqrt((shares**2).mean(axis=0)) + 0.03
     x = np.hstack([shares / scale, np.ones((len(shares), 1))])
     step = 4 / (np.linalg.norm(x, 2)**2 / len(x) + penalty)
     weights, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
