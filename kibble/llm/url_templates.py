@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kibble.llm.scratch import stored
 from kibble.llm.text import lower_ascii
 
 MAX_BRANCHES = 16
@@ -57,15 +58,19 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column, value) -> Co
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """Add ``template`` to rows of ``host`` and ``path``; equal paths should come once."""
-    rows = paths.withColumn("parts", F.filter(F.split("path", "/"), lambda part: part != "")).withColumn(
-        "template", F.lit(""))
+    """Add ``template`` to rows of ``host`` and ``path``; equal paths should come once.
+
+    Each level needs the level before twice, so every level is written: otherwise the plan would
+    double with each.
+    """
+    rows = stored(paths.withColumn("parts", F.filter(F.split("path", "/"), lambda part: part != "")).withColumn(
+        "template", F.lit("")), "path-templates")
     for level in range(DEPTH):
         part = F.get("parts", F.lit(level))
         ways = rows.groupBy("host", "template").agg(F.approx_count_distinct(part).alias("ways"))
-        rows = rows.join(ways, ["host", "template"]).withColumn("template", F.when(part.isNull(), F.col(
+        rows = stored(rows.join(ways, ["host", "template"]).withColumn("template", F.when(part.isNull(), F.col(
             "template")).otherwise(F.concat("template", F.lit("/"), F.when(
-                F.col("ways") > MAX_BRANCHES, F.lit("*")).otherwise(part)))).drop("ways")
+                F.col("ways") > MAX_BRANCHES, F.lit("*")).otherwise(part)))).drop("ways"), "path-templates")
     deeper = F.when(F.size("parts") > DEPTH, F.lit("/**")).otherwise(F.lit(""))
     return rows.withColumn("template", F.concat("template", deeper)).drop("parts")
 
