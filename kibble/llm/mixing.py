@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kibble.llm.scratch import stored
 from kibble.llm.text import free_names, word_count
 
 WEIGHTS = (3, 1, 2)
@@ -61,23 +62,32 @@ def _join_source(left: DataFrame, right: DataFrame, *more: str, how: str = "inne
 
 
 def place_documents(rows: DataFrame) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``start``: where each document lies in its source's order.
+    """Add ``source_size``, ``target`` and ``shards``: the output shard that draws each copy taken.
 
     ``rows`` holds ``key``, ``source``, ``size`` and any others. Each source is dealt into parts by
     hash. The sizes of the parts before give where a part begins, so no task orders a whole source.
+    The table of parts is written, so texts are read twice only and small tables are known as such.
     """
     order = F.xxhash64(F.lit(SEED), F.col("key"))
     rows = rows.withColumn("order", order).withColumn("part", F.pmod("order", F.lit(PARTS)).cast("int"))
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("size"))
+    sizes = stored(rows.groupBy("source", "part").agg(F.sum("size").alias("size")), "source-parts")
     before = F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")
-    targets = source_targets(parts)
-    parts = parts.select("source", "part", before.alias("before"))
-    parts = _join_source(parts, targets)
+    targets = source_targets(sizes)
+    parts = _join_source(sizes.select("source", "part", before.alias("before")), targets)
     inside = Window.partitionBy("source", "part").orderBy("order", "key", "size")
-    joined = _join_source(rows, parts, "part")
-    return joined.withColumn(
-        "start", F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    ).drop("order", "part", "before")
+    placed = _join_source(rows, parts, "part").withColumn(
+        "start", F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    draws = split_blocks(targets).groupBy("source", "block_size").agg(
+        F.array_sort(F.collect_list(F.struct("block", "shard")))["shard"].alias("draws"))
+
+    def shard(copy: Column) -> Column:
+        """Of the block in which a copy starts."""
+        at = copy * F.col("source_size") + F.col("start")
+        return F.get("draws", F.floor(at / F.col("block_size")).cast("int"))
+
+    copies = F.slice(F.array(*map(F.lit, range(REPEATS))), F.lit(1), copies_taken())
+    return _join_source(placed, draws, how="left").withColumn("shards", F.transform(copies, shard)).drop(
+        "order", "part", "before", "start", "draws", "block_size")
 
 
 def copies_taken() -> Column:
@@ -112,12 +122,15 @@ def split_blocks(targets: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS)
 
 def words_taken(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
                 text: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words, repeats counted)."""
+    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``shards``.
+
+    ``taken`` counts the words of every copy, ``shards`` names the output shard of each copy.
+    """
     rows = docs.select(F.col(doc_id).alias("key"), F.col(source).alias("source"),
                        word_count(F.col(text)).alias("size"))
     return place_documents(rows).select(
         F.col("key").alias("doc_id"), "size", "source_size", "target",
-        (copies_taken() * F.col("size")).alias("taken"))
+        (F.size("shards") * F.col("size")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
@@ -128,12 +141,6 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
     row, = free_names(docs.columns, "row")
     rows = docs.select(F.col(doc_id).alias("key"), F.col(source).alias("source"),
                        word_count(F.col(text)).alias("size"), F.struct(*docs.columns).alias(row))
-    placed = place_documents(rows).withColumn("copies", copies_taken()).where("copies > 0")
-    blocks = split_blocks(source_targets(rows.select("source", "size")))
-    length = blocks.agg(F.max("block_size")).first()[0] or 1.0
-    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).withColumn(
-        "block", F.floor((F.col("copy") * F.col("source_size") + F.col("start")) / F.lit(length)))
-    drawn = _join_source(copies, blocks, "block", how="left")
-    return drawn.select(F.coalesce("shard", F.lit(0)).alias("shard"), F.xxhash64(F.lit(SEED), "key", "copy").alias("at"),
-                        row).repartition("shard", F.pmod("at", F.lit(8))).sortWithinPartitions(
-        "shard", "at").select(f"{row}.*")
+    drawn = place_documents(rows).select("key", row, F.posexplode("shards").alias("copy", "shard"))
+    return drawn.select("shard", F.xxhash64(F.lit(SEED), "key", "copy").alias("at"), row).repartition(
+        "shard", F.pmod("at", F.lit(8))).sortWithinPartitions("shard", "at").select(f"{row}.*")

@@ -70,6 +70,9 @@ def test_sources_give_their_targets(spark):
         F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max(F.col("taken") / F.col("size")).alias("most"))
     for row in found.collect():
         assert abs(row.taken - row.target) <= 20 and row.most <= 2
+    shards = mixing.words_taken(rows).select(F.explode("shards").alias("shard")).groupBy("shard").count().collect()
+    assert sorted(r.shard for r in shards) == list(range(mixing.SHARDS))
+    assert max(r["count"] for r in shards) < 1.2 * min(r["count"] for r in shards)
     assert mixing.mix(rows).columns == rows.columns
     assert abs(mixing.mix(rows).count() - 4500) <= 3
 
