@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 # Accepted text shapes; \z, unlike $, doesn't match before a final line end.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-MDY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def _trimmed(c: str | Column) -> Column:
@@ -40,17 +40,10 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
 def parse_date_mdy(c: str | Column) -> Column:
     """month/day/four-digit-year with one or two digit month and day, a real calendar date.
 
-    The date is assembled from validated parts with ``make_date``, so ISO text,
-    two-digit years, trailing times and impossible days such as 2/30 give NULL.
+    The text is put in year-month-day order and cast, which no session setting changes. ISO text,
+    two-digit years, the year 0000, trailing times and impossible days such as 2/30 give NULL.
     """
     t = _trimmed(c)
-    parts = F.split(t, "/", 3)
-    m = parts.getItem(0).try_cast(T.IntegerType())
-    d = parts.getItem(1).try_cast(T.IntegerType())
-    y = parts.getItem(2).try_cast(T.IntegerType())
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(
-        t.rlike(MDY_PATTERN),
-        F.when((y >= 1) & m.between(1, 12),
-               F.when(d.between(F.lit(1), days_in_month), F.make_date(y, m, d))),
-    )
+    month_day = F.translate(F.substring_index(t, "/", 2), "/", "-")
+    iso = F.concat(F.substring_index(t, "/", -1), F.lit("-"), month_day)
+    return F.when(t.rlike(MDY_PATTERN), iso.try_cast(T.DateType()))

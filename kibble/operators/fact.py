@@ -84,7 +84,38 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
     so every lookup salts its hot values (``skew.balanced_join``), found for
     all five in one job, unless ``balance`` is off.
     """
-    sales = admitted_sales(typed).select(
+    lookups = _natural_lookups(dims)
+    hot = _hot_lookup_keys(typed, lookups) if balance else {}
+    out = _sales_with_lookup_values(typed)
+    for dim, on, key, _, _ in lookups:
+        side = dim.select(*[F.col(d).alias(s) for d, s in on.items()], key)
+        cols = list(on.values())
+        if hot.get(key) is not None:
+            out = balanced_join(out, side, cols, "inner", hot=hot[key])
+        else:
+            out = out.join(side, cols, "inner")
+    return out.select(*FACT_COLUMNS)
+
+
+def natural_matches(typed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """``sale_total_price`` and ``matches`` of each sale that the original lookups keep.
+
+    ``matches`` is the number of rows that ``fact_sales_natural`` has for the sale: the product of
+    the versions that each lookup finds. Versions are counted per lookup value before they are
+    joined, so no join adds rows.
+    """
+    out = _sales_with_lookup_values(typed).withColumn("matches", F.lit(1).cast("bigint"))
+    for dim, on, _, _, _ in _natural_lookups(dims):
+        versions = dim.groupBy(*[F.col(d).alias(s) for d, s in on.items()]).agg(
+            F.count(F.lit(1)).alias("_versions"))
+        out = out.join(versions, list(on.values())).withColumn(
+            "matches", F.col("matches") * F.col("_versions")).drop("_versions", *on.values())
+    return out.select("sale_total_price", "matches")
+
+
+def _sales_with_lookup_values(typed: DataFrame) -> DataFrame:
+    """Admitted sales with the values by which the original lookups find their versions."""
+    return admitted_sales(typed).select(
         F.col("id_source").alias("sale_id_source"),
         date_key("sale_date").alias("date_key"),
         F.col("customer_email").alias("_customer_email"),
@@ -99,9 +130,13 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
         F.col("supplier_email").alias("_supplier_email"),
         *_measures(),
     )
-    # (dimension, {dimension column: sale column}, key, {sale column: expression over staging},
-    #  the staging columns those expressions read)
-    lookups = [
+
+
+def _natural_lookups(dims: dict[str, DataFrame]) -> list[tuple]:
+    """The five lookups, each as a tuple of: dimension, {dimension column: sale column}, key,
+    {sale column: expression over staging}, and the staging columns those expressions read.
+    """
+    return [
         (dims["dim_customer"], {"customer_email": "_customer_email"}, "customer_key",
          {"_customer_email": F.col("customer_email")}, ["customer_email"]),
         (dims["dim_seller"], {"seller_email": "_seller_email"}, "seller_key",
@@ -121,16 +156,6 @@ def fact_sales_natural(typed: DataFrame, dims: dict[str, DataFrame], balance: bo
          {"_supplier_name": F.col("supplier_name"), "_supplier_email": F.col("supplier_email")},
          ["supplier_name", "supplier_email"]),
     ]
-    hot = _hot_lookup_keys(typed, lookups) if balance else {}
-    out = sales
-    for dim, on, key, _, _ in lookups:
-        side = dim.select(*[F.col(d).alias(s) for d, s in on.items()], key)
-        cols = list(on.values())
-        if hot.get(key) is not None:
-            out = balanced_join(out, side, cols, "inner", hot=hot[key])
-        else:
-            out = out.join(side, cols, "inner")
-    return out.select(*FACT_COLUMNS)
 
 
 def _hot_lookup_keys(typed: DataFrame, lookups) -> dict:
@@ -154,15 +179,17 @@ def fact_rejected_sales(typed: DataFrame) -> DataFrame:
     return typed.select("staging_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _lookup_dimensions(typed: DataFrame) -> dict[str, DataFrame]:
+    return {n: D.BUILDERS[n](typed) for n in
+            ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")}
+
+
 def fact_sales(typed: DataFrame, dims: dict[str, DataFrame] | None = None,
                lookup: str = "exact") -> DataFrame:
     if lookup == "exact":
         return fact_sales_exact(typed)
     if lookup == "natural":
-        if dims is None:
-            dims = {n: D.BUILDERS[n](typed) for n in
-                    ("dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier")}
-        return fact_sales_natural(typed, dims)
+        return fact_sales_natural(typed, dims or _lookup_dimensions(typed))
     raise ValueError(f"lookup must be 'exact' or 'natural', not {lookup!r}")
 
 
@@ -181,16 +208,16 @@ def top_revenue_products_from_staging(typed: DataFrame, k: int = 10) -> DataFram
 def policy_comparison(typed: DataFrame, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rows and revenue of both lookup policies, and how much ``natural`` overstates revenue."""
     def totals(df: DataFrame, policy: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows"),
-                      F.sum("sale_total_price").cast(MONEY_SUM).alias("revenue")
+        return df.agg(F.coalesce(F.sum("matches"), F.lit(0)).alias("rows"),
+                      F.sum(F.col("sale_total_price") * F.col("matches")).cast(MONEY_SUM).alias("revenue")
                       ).withColumn("policy", F.lit(policy))
 
     def pick(policy: str, measure: str) -> Column:
         return F.max(F.when(F.col("policy") == policy, F.col(measure)))
 
     both = (
-        totals(fact_sales_exact(typed), "exact")
-        .unionByName(totals(fact_sales(typed, dims, "natural"), "natural"))
+        totals(admitted_sales(typed).withColumn("matches", F.lit(1).cast("bigint")), "exact")
+        .unionByName(totals(natural_matches(typed, dims or _lookup_dimensions(typed)), "natural"))
         .agg(pick("exact", "rows").alias("exact_rows"),
              pick("natural", "rows").alias("natural_rows"),
              pick("exact", "revenue").alias("exact_revenue"),
@@ -207,5 +234,5 @@ def policy_comparison(typed: DataFrame, dims: dict[str, DataFrame] | None = None
 
 __all__ = [
     "admission_tests", "is_admitted", "admitted_sales", "fact_sales_exact", "fact_sales_natural",
-    "fact_rejected_sales", "fact_sales", "top_revenue_products_from_staging", "policy_comparison",
+    "natural_matches", "fact_rejected_sales", "fact_sales", "top_revenue_products_from_staging", "policy_comparison",
 ]
