@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.llm.scratch import stored
-from kibble.llm.text import free_names, words
+from kibble.llm.text import BLANKS, free_names
 
 #: Shorter lines must match exactly: one word of few changes what a line says.
 NEAR_WORDS = 10
@@ -26,28 +26,32 @@ HASH_MASK = (1 << 42) - 1
 LINE = ["d1", "d2"]
 
 
-def _line_words(line: Column) -> Column:
-    return words(F.lower(line))
+def _plain(line: Column) -> Column:
+    """The lower-cased words of a line, one space between them."""
+    flat = F.lower(line)
+    for blank in BLANKS.replace(" ", ""):
+        flat = F.replace(flat, F.lit(blank), F.lit(" "))
+    flat = F.btrim(flat)
+    return F.when(F.contains(flat, F.lit("  ")), F.regexp_replace(flat, " +", " ")).otherwise(flat)
 
 
-def _ends(tokens: Column) -> Column:
-    """Hashes of the first and last words of a line, a quarter to half of it on either side.
+def _ends(plain: str, n: str) -> Column:
+    """Hashes of the first and last words of a line of ``n`` words, a quarter to half of it on either side.
 
     One edit leaves one of the two ends intact. How many words they hold changes at few lengths;
     a line just longer than such a length emits its ends in both sizes.
     """
-    n = F.size(tokens)
-
     def held(length: Column) -> Column:
         doublings = F.floor(F.log2(F.greatest(length / NEAR_WORDS, F.lit(1.0))))
         return (NEAR_WORDS // 2 * F.pow(F.lit(2.0), doublings)).cast("int")
 
-    def pair(size: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(0), size, F.slice(tokens, F.lit(1), size)),
-                F.xxhash64(F.lit(1), size, F.slice(tokens, n - size + 1, size))]
+    def pair(size: Column) -> Column:
+        first, last = (F.call_function("substring_index", F.col(plain), F.lit(" "), k) for k in (size, -size))
+        return F.array(F.xxhash64(F.lit(0), size, first), F.xxhash64(F.lit(1), size, last))
 
-    return F.when(n < NEAR_WORDS, F.array().cast("array<bigint>")).when(
-        held(n) == held(n - 1), F.array(*pair(held(n)))).otherwise(F.array(*pair(held(n)), *pair(held(n - 1))))
+    sizes = F.when(F.col(n) >= NEAR_WORDS, F.array_distinct(F.array(held(F.col(n)), held(F.col(n) - 1)))).otherwise(
+        F.array().cast("array<int>"))
+    return F.flatten(F.transform(sizes, pair))
 
 
 def _document(doc_id: str, text: str) -> list[Column]:
@@ -57,16 +61,17 @@ def _document(doc_id: str, text: str) -> list[Column]:
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``at`` (document and place) and ``body`` of every line."""
-    split = docs.select(*_document(doc_id, text), F.posexplode(F.split(text, "\n")).alias("line", "body"))
+    # Each text is hashed and split once, before its lines become rows.
+    parts = docs.select(*_document(doc_id, text), F.split(text, "\n").alias("parts"))
+    split = parts.select("id", "h", F.posexplode("parts").alias("line", "body"))
     return split.select(F.struct("id", "h", "line").alias("at"), "body")
 
 
 def _spelled(lines: DataFrame) -> DataFrame:
-    """``at``, ``tokens`` and the two digests of lines with words."""
-    worded = lines.where(F.col("body").rlike(r"[^\x20\x09-\x0D]"))
-    tokens = worded.select("at", _line_words(F.col("body")).alias("tokens"))
-    joined = tokens.withColumn("plain", F.array_join("tokens", " "))
-    return joined.select("at", "tokens", F.xxhash64("plain").alias("d1"), F.xxhash64(F.lit(1), "plain").alias("d2"))
+    """``at``, ``plain`` (the words) and the two digests of lines with words."""
+    worded = lines.where(F.btrim("body", F.lit(BLANKS)) != "")
+    return worded.select("at", _plain(F.col("body")).alias("plain")).select(
+        "at", "plain", F.xxhash64("plain").alias("d1"), F.xxhash64(F.lit(1), "plain").alias("d2"))
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
@@ -84,7 +89,9 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     from running totals, so a line of n words costs n steps. Roles: ``gap`` keys also hold the place
     and join lines that differ in that word; a ``cut`` line joins the ``whole`` line it becomes.
     """
-    spelled = lines.select(*LINE, F.size("tokens").alias("n"), F.posexplode("tokens").alias("i", "word"))
+    # Lines are dealt out whole, before they are taken apart: their words are then in place for the sums.
+    dealt = lines.repartition(*LINE).select(*LINE, "tokens")
+    spelled = dealt.select(*LINE, F.size("tokens").alias("n"), F.posexplode("tokens").alias("i", "word"))
 
     def place_hash(seed: int, place: Column) -> Column:
         return F.xxhash64(F.lit(seed), "word", place).bitwiseAND(F.lit(HASH_MASK))
@@ -116,7 +123,8 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
 def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Digests of the distinct lines that are one edit from a line that first stands earlier."""
     wanted = _candidates(distinct)
-    lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted, "at", "left_semi")), "near-lines")
+    lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted, "at", "left_semi")).select(
+        "at", F.split("plain", " ").alias("tokens"), *LINE), "near-lines")
     keys = stored(_neighbourhood(lines), "line-keys")
     # Keys of one line only, which are nearly all, are dropped before places are compared.
     several = keys.groupBy("key").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
@@ -142,10 +150,11 @@ def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str)
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``h`` (hash of the text) of documents with lines to drop, and their places from 0."""
-    slim = stored(_spelled(_lines(docs, doc_id, text)).select(
-        "at", *LINE, _ends(F.col("tokens")).alias("ends")), "lines")
-    distinct = slim.groupBy(*LINE).agg(F.min("at").alias("at"), F.max("at").alias("last"),
-                                       F.first("ends").alias("ends"))
+    counted = _spelled(_lines(docs, doc_id, text)).withColumn(
+        "n", F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" "), F.lit(""))) + 1)
+    slim = stored(counted.select("at", *LINE, _ends("plain", "n").alias("ends")), "lines")
+    distinct = stored(slim.groupBy(*LINE).agg(F.min("at").alias("at"), F.max("at").alias("last"),
+                                              F.first("ends").alias("ends")), "distinct-lines")
     near = _near_earlier(distinct, docs, doc_id, text).withColumn("near", F.lit(True))
     marked = distinct.select(*LINE, F.col("at").alias("first"), "last").join(near, LINE, "left").where(
         "near or first < last")
@@ -161,13 +170,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     key_id, key_h, places = free_names([*docs.columns, "n_lines", "n_dropped"], "id", "h", "places")
     found = repeated_lines(docs, doc_id, text).toDF(key_id, key_h, places)
-    own_id, own_h = free_names([*docs.columns, key_id, key_h, places, "n_lines", "n_dropped"], "own_id", "own_h")
+    own_id, own_h, parts = free_names(
+        [*docs.columns, key_id, key_h, places, "n_lines", "n_dropped"], "own_id", "own_h", "parts")
     rows = docs.withColumn(own_id, F.col(doc_id)).withColumn(own_h, F.xxhash64(text))
     joined = rows.join(found, F.col(own_id).eqNullSafe(F.col(key_id)) & (F.col(own_h) == F.col(key_h)), "left")
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(places))
-    kept = F.array_join(F.transform(F.array_sort(left), lambda i: F.get(lines, i)), "\n")
-    counts = {"n_lines": F.coalesce(F.when(F.col(text).isNotNull(), F.size(lines)), F.lit(0)).cast("long"),
+    # A column of its own, as an expression would split the text anew for every line that is kept.
+    joined = joined.withColumn(parts, F.when(F.col(places).isNotNull(), F.split(text, "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(places))
+    kept = F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(F.col(text), F.lit("\n"), F.lit("")))
+    counts = {"n_lines": F.coalesce(breaks + 1, F.lit(0)).cast("long"),
               "n_dropped": F.coalesce(F.when(F.col(places).isNotNull(), F.size(places)), F.lit(0)).cast("long")}
     result = joined.select(
         *[F.when(F.col(places).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else F.col(c)
