@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame
 
 from kibble.session import run_folder
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written once under the session's checkpoint folder and read back from there."""
+    """``rows`` written once under the session's checkpoint folder and read back from there.
+
+    Once they are written nothing needs the shuffle files behind them, so Spark deletes these at once
+    and an operator of many steps holds the files of one step at a time.
+    """
     spark = rows.sparkSession
     path = f"{run_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
