@@ -60,10 +60,10 @@ def _document(doc_id: str, text: str) -> list[Column]:
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``at`` (document and place) and ``body`` of every line."""
+    """``at`` (document and place) and ``body`` of every line; a NULL text gives one NULL line."""
     # Each text is hashed and split once, before its lines become rows.
     parts = docs.select(*_document(doc_id, text), F.split(text, "\n").alias("parts"))
-    split = parts.select("id", "h", F.posexplode("parts").alias("line", "body"))
+    split = parts.select("id", "h", F.posexplode_outer("parts").alias("line", "body"))
     return split.select(F.struct("id", "h", "line").alias("at"), "body")
 
 
@@ -96,17 +96,16 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
     def place_hash(seed: int, place: Column) -> Column:
         return F.xxhash64(F.lit(seed), "word", place).bitwiseAND(F.lit(HASH_MASK))
 
-    line = Window.partitionBy(*LINE)
-    before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    after = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    sums = spelled
-    for s in (2, 3):
-        sums = sums.withColumn(f"here{s}", place_hash(s, F.col("i"))).withColumn(
-            f"moved{s}", place_hash(s, F.col("i") - 1))
-    for s in (2, 3):
-        sums = (sums.withColumn(f"head{s}", F.coalesce(F.sum(f"here{s}").over(before), F.lit(0)))
-                .withColumn(f"tail{s}", F.sum(f"moved{s}").over(line) - F.sum(f"moved{s}").over(after))
-                .withColumn(f"all{s}", F.sum(f"here{s}").over(line)))
+    line = Window.partitionBy(*LINE).orderBy("i")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hashed = spelled.select(*LINE, "n", "i", *[value.alias(f"{name}{s}") for s in (2, 3) for name, value in (
+        ("here", place_hash(s, F.col("i"))), ("moved", place_hash(s, F.col("i") - 1)))])
+    # One select, so that one pass over the sorted words makes all sums.
+    sums = hashed.select(*LINE, "n", "i", *[value.alias(f"{name}{s}") for s in (2, 3) for name, value in (
+        ("head", F.sum(f"here{s}").over(so_far) - F.col(f"here{s}")),
+        ("tail", F.sum(f"moved{s}").over(whole_line) - F.sum(f"moved{s}").over(so_far)),
+        ("all", F.sum(f"here{s}").over(whole_line)))])
     rest = [F.col("head2") + F.col("tail2"), F.col("head3") + F.col("tail3")]
     keys = [
         F.struct(F.xxhash64(F.lit("gap"), "n", "i", "head2", "tail2", "head3", "tail3").alias("key"),
@@ -122,13 +121,14 @@ def _neighbourhood(lines: DataFrame) -> DataFrame:
 
 def _near_earlier(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Digests of the distinct lines that are one edit from a line that first stands earlier."""
+    # Places and keys to look for are short and unique: hashing them saves sorting the many rows they meet.
     wanted = _candidates(distinct)
-    lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted, "at", "left_semi")).select(
+    lines = stored(_spelled(_lines(docs, doc_id, text).join(wanted.hint("shuffle_hash"), "at", "left_semi")).select(
         "at", F.split("plain", " ").alias("tokens"), *LINE), "near-lines")
     keys = stored(_neighbourhood(lines), "line-keys")
     # Keys of one line only, which are nearly all, are dropped before places are compared.
     several = keys.groupBy("key").agg(F.min("d1").alias("low"), F.max("d1").alias("high")).where("low < high")
-    keys = stored(keys.join(several.select("key"), "key", "left_semi"), "shared-keys").join(
+    keys = stored(keys.join(several.select("key").hint("shuffle_hash"), "key", "left_semi"), "shared-keys").join(
         lines.select(*LINE, "at"), LINE)
     place = F.struct("at", "out")
     first = keys.groupBy("key").agg(*[
