@@ -3,7 +3,8 @@
 Rules decide the addresses that they match. For all others, each host's paths form a tree. A place in
 the tree with more than ``MAX_BRANCHES`` different segments is a variable, such as an article number,
 and becomes a wildcard. Sibling branches whose share of good pages doesn't differ significantly are
-merged. A template is rejected if its smoothed share of good pages among labelled ones is low.
+merged; one without labelled pages shares the evidence of its siblings, or else of its host. A template
+is rejected if its smoothed share of good pages among labelled ones is low.
 
 NULL addresses and those without ``://`` have an empty host and path.
 """
@@ -80,26 +81,31 @@ def template_purity(labelled: DataFrame) -> DataFrame:
     sums = labelled.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     total = labelled.agg(F.sum("good"), F.sum("bad")).first()
     good, bad = total[0] or 0, total[1] or 0
-    prior = (good + 1) / (good + bad + 1)  # unlabelled tables reject nothing
+    overall = F.lit((good + 1) / (good + bad + 1))  # unlabelled tables reject nothing
 
-    def share(g: Column, b: Column) -> Column:
-        return (g + PRIOR_PAGES * prior) / (g + b + PRIOR_PAGES)
+    def share(g: str, b: str, prior: Column) -> Column:
+        return (F.col(g) + PRIOR_PAGES * prior) / (F.col(g) + F.col(b) + PRIOR_PAGES)
 
+    hosts = sums.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("bad").alias("host_bad")).select(
+        "host", share("host_good", "host_bad", overall).alias("host_share"))
     # Siblings differ in their first fixed segment only.
     siblings = F.regexp_replace("template", r"^((?:/\*)*)/(?!\*)[^/]+", "$1/*")
     branches = sums.withColumn("siblings", siblings)
     pools = branches.groupBy("host", "siblings").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    joined = branches.join(pools, ["host", "siblings"]).withColumn("pool", share(F.col("all_good"), F.col("all_bad")))
+    joined = branches.join(pools.join(hosts, "host"), ["host", "siblings"]).withColumn(
+        "pool", share("all_good", "all_bad", F.col("host_share")))
     n = F.col("good") + F.col("bad")
     error = F.sqrt(F.col("pool") * (1 - F.col("pool")) / F.greatest(n, F.lit(1)))
-    # A branch without labelled pages is like none of its siblings: only the overall share counts.
-    differs = (n == 0) | (F.abs(F.col("good") / F.greatest(n, F.lit(1)) - F.col("pool")) > DIFFERENCE * error)
+    # Nothing sets a branch without labelled pages apart from its siblings.
+    differs = (n > 0) & (F.abs(F.col("good") / F.greatest(n, F.lit(1)) - F.col("pool")) > DIFFERENCE * error)
     joined = joined.withColumn("alone", differs)
     merged = joined.where(~F.col("alone")).groupBy("host", "siblings").agg(
         F.sum("good").alias("like_good"), F.sum("bad").alias("like_bad"))
-    return joined.join(merged, ["host", "siblings"], "left").select(
-        "host", "template", F.when(F.col("alone"), share(F.col("good"), F.col("bad"))).otherwise(
-            share(F.col("like_good"), F.col("like_bad"))).alias("purity"))
+    # If every labelled sibling stands alone, all of them together are the evidence for the others.
+    purity = F.when(F.col("alone"), share("good", "bad", F.col("host_share"))).when(
+        F.col("like_good") + F.col("like_bad") > 0, share("like_good", "like_bad", F.col("host_share"))).otherwise(
+        F.col("pool"))
+    return joined.join(merged, ["host", "siblings"], "left").select("host", "template", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], page_id: str = "page_id", url: str = "url") -> DataFrame:

@@ -135,6 +135,15 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
     assert (found[0].host, found[0].path) == ("b.a.org", "/x/1") and (found[3].host, found[3].path) == ("", "")
 
 
+def test_urls_without_a_rule_follow_their_siblings_then_their_host(spark):
+    rules = [url_templates.UrlRule(False, "bad.net", "/x/"), url_templates.UrlRule(True, "good.net", "/")]
+    urls = [f"http://bad.net/x/{i}" for i in range(40)] + [f"http://good.net/x/{i}" for i in range(200)]
+    urls += ["http://bad.net/y/1", "http://bad.net/deep/er/page", "http://new.net/y/1"]
+    found = url_templates.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules).where("rule is null")
+    assert [r.verdict for r in found.orderBy("page_id").collect()] == ["block", "block", "allow"]
+
+
 def test_classifier_is_right_on_documents_without_labels(spark):
     rows = [(i, prose(i, 40) if i % 4 else prose(i, 40).upper().replace(" ", "!! "), "en", "s", 200) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
