@@ -34,7 +34,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
     ``sizes`` holds ``source`` and ``size``. Weights repeat over the sources in code point order,
     NULL last. Sources whose limit is lowest for their weight reach it first; the common factor for
-    the rest follows from what those leave. The windows run over one row per source.
+    the rest is that of the first source that its limit doesn't bind. The windows run over one row per source.
     """
     sums = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(everything) * TOTAL - (F.sum("limit").over(by_limit) - F.col("limit"))
     weights_left = F.sum("weight").over(everything) - F.sum("weight").over(by_limit) + F.col("weight")
     factor = ranked.withColumn("factor", left / weights_left)
-    open_ones = F.when(F.col("factor") <= F.col("ratio"), F.struct("ratio", "factor"))
+    open_ones = F.when(F.col("factor") <= F.col("ratio"), F.struct("ratio", "place", "factor"))
     common = F.coalesce(F.min(open_ones).over(everything)["factor"], F.lit(float("inf")))
     return factor.select("source", "source_size", F.least("limit", common * F.col("weight")).alias("target"))
 

@@ -77,6 +77,13 @@ def test_sources_give_their_targets(spark):
     assert abs(mixing.mix(rows).count() - 4500) <= 3
 
 
+@pytest.mark.parametrize("sizes", [[100] * 20, [300, 100, 200], [10, 500, 90]])
+def test_targets_sum_to_the_total(spark, sizes):
+    rows = spark.createDataFrame([(f"s{i:02}", size) for i, size in enumerate(sizes)], "source string, size long")
+    targets = [r.target for r in mixing.source_targets(rows).collect()]
+    assert sum(targets) == pytest.approx(mixing.TOTAL * sum(sizes))
+
+
 def test_shards_have_equal_bytes_and_rebalancing_moves_few_slots(docs, scratch_dir):
     found = virtual_slots.shard_documents(docs, 4, scratch_dir).collect()
     for shard in range(4):
