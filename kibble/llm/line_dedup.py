@@ -21,8 +21,8 @@ from kibble.llm.text import BLANKS, free_names
 
 #: Shorter lines must match exactly: one word of few changes what a line says.
 NEAR_WORDS = 10
-#: Bits of a word's hash that are summed: a line of 2 million words stays within a long.
-HASH_MASK = (1 << 42) - 1
+#: Bits of a word's hash that are summed: the sum over the longest possible array of words fits a long.
+HASH_MASK = (1 << 32) - 1
 LINE = ["d1", "d2"]
 
 

@@ -77,6 +77,11 @@ def test_sources_give_their_targets(spark):
     assert abs(mixing.mix(rows).count() - 4500) <= 3
 
 
+def test_word_hashes_of_the_longest_line_sum_to_a_long():
+    longest = 2**31 - 1  # elements that an array can hold
+    assert longest * line_dedup.HASH_MASK < 2**63
+
+
 @pytest.mark.parametrize("sizes", [[100] * 20, [300, 100, 200], [10, 500, 90]])
 def test_targets_sum_to_the_total(spark, sizes):
     rows = spark.createDataFrame([(f"s{i:02}", size) for i, size in enumerate(sizes)], "source string, size long")
