@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.operators import audits, dimensions, fact, marts, periods, reports, staging
+from kibble.operators import audits, customers, dimensions, fact, marts, periods, products, reports, staging
 from kibble.plans.publish import publish_mart, publish_marts, publish_reports, publish_subject_tables
 from kibble.plans.refresh import full_refresh, load_staging
 from kibble.plans.warehouse import write_warehouse
@@ -262,6 +262,38 @@ mart_supplier_sales_distribution_by_country = mart("supplier_sales_distribution_
 mart_product_rating_sales_correlation = mart("product_rating_sales_correlation")
 
 
+# ---- customers, products and seasons -------------------------------------------------------
+
+def customer_history_build(spark, tables_dir):
+    """Dated periods of each customer's attributes, from staging."""
+    return customers.customer_history(_typed(spark, tables_dir))
+
+
+def customer_segments(spark, tables_dir):
+    """Customers scored by how recently, how often and for how much they bought."""
+    return customers.customer_segments(snapshot(spark, tables_dir))
+
+
+def customer_cohort_retention(spark, tables_dir):
+    """How many customers of each first-purchase month come back in later months."""
+    return customers.customer_cohort_retention(snapshot(spark, tables_dir))
+
+
+def products_bought_together(spark, tables_dir):
+    """Pairs of products that the same customers buy, with their lift."""
+    return products.products_bought_together(snapshot(spark, tables_dir))
+
+
+def product_abc_classes(spark, tables_dir):
+    """Products classed by their share of revenue."""
+    return products.product_abc_classes(snapshot(spark, tables_dir))
+
+
+def revenue_trend_and_seasonality(spark, tables_dir):
+    """Monthly revenue split into trend and season."""
+    return periods.revenue_trend_and_seasonality(snapshot(spark, tables_dir))
+
+
 # ---- pipelines that write tables ---------------------------------------------------------
 
 def warehouse_build(spark, tables_dir, out_dir: str | None = None, lookup: str = "exact"):

@@ -92,3 +92,24 @@ SELECT customer_email, CAST(count(*) AS BIGINT) AS versions,
          AS changed_attributes
 FROM wh_dim_customer GROUP BY customer_email HAVING count(*) > 1
 """
+
+REVENUE_TREND_AND_SEASONALITY_SQL = """
+WITH sold AS (
+  SELECT date_trunc('month', full_date) AS month_start, sum(sale_total_price) AS revenue
+  FROM wh_fact_sales JOIN wh_dim_date USING (date_key) GROUP BY ALL
+), series AS (
+  SELECT CAST(m AS DATE) AS month_start, CAST(coalesce(revenue, 0) AS DECIMAL(20,2)) AS revenue
+  FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS m FROM sold)
+  LEFT JOIN sold ON month_start = m
+), trends AS (
+  SELECT a.month_start, a.revenue, CASE WHEN count(*) = 13 THEN
+    CAST(sum(b.revenue * CASE WHEN abs(date_diff('month', a.month_start, b.month_start)) = 6 THEN 1 ELSE 2 END)
+         AS DOUBLE) / 24 END AS trend
+  FROM series a JOIN series b ON abs(date_diff('month', a.month_start, b.month_start)) <= 6 GROUP BY ALL
+), shares AS (
+  SELECT month(month_start) AS m, avg(CAST(revenue AS DOUBLE) / trend) AS share FROM trends WHERE trend <> 0 GROUP BY ALL
+), indices AS (SELECT m, share / nullif(avg(share) OVER (), 0) AS seasonal_index FROM shares)
+SELECT month_start, revenue, trend, seasonal_index,
+       CAST(revenue AS DOUBLE) / nullif(seasonal_index, 0) AS adjusted_revenue
+FROM trends LEFT JOIN indices ON m = month(month_start)
+"""

@@ -1,12 +1,13 @@
-"""Revenue compared between consecutive calendar periods (month over month, year over year)."""
+"""Revenue over calendar periods: compared with the period before, and split into trend and season."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.operators import reports as P
 from kibble.operators import rollups as R
+from kibble.schema import MONEY_SUM
 
 _STEP_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
@@ -45,3 +46,28 @@ def revenue_quarter_over_quarter(wh) -> DataFrame:
 
 def revenue_year_over_year(wh) -> DataFrame:
     return revenue_period_comparison(wh, "year")
+
+
+def revenue_trend_and_seasonality(wh) -> DataFrame:
+    """Monthly revenue with its yearly trend, its seasonal index and revenue without the season.
+
+    ``trend`` is the mean of the year around a month: eleven whole months and half of the two at the
+    ends. A calendar month's index is its usual share of the trend, scaled so that indices average 1.
+    Months without sales count as 0. The windows run over one row per calendar month of the range.
+    """
+    sold = P.date_sales(wh).groupBy(F.trunc("full_date", "month").alias("month_start")).agg(R.revenue().alias("sold"))
+    limits = sold.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last")).where("first is not null")
+    months = limits.select(F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month_start"))
+    series = months.join(sold, "month_start", "left").select(
+        "month_start", F.coalesce("sold", F.lit(0)).cast(MONEY_SUM).alias("revenue"))
+    by_month = Window.orderBy("month_start")
+    ends = F.lag("revenue", 6).over(by_month) + F.lead("revenue", 6).over(by_month)
+    inner = F.sum("revenue").over(by_month.rowsBetween(-5, 5))
+    trend = (ends + 2 * inner).cast("double") / 24
+    series = series.withColumn("trend", trend).withColumn("calendar_month", F.month("month_start"))
+    usual = series.where("trend != 0").groupBy("calendar_month").agg(
+        F.avg(F.col("revenue").cast("double") / F.col("trend")).alias("share"))
+    index = usual.select("calendar_month", F.try_divide("share", F.avg("share").over(Window.partitionBy())).alias("seasonal_index"))
+    return series.join(index, "calendar_month", "left").select(
+        "month_start", "revenue", "trend", "seasonal_index",
+        F.try_divide(F.col("revenue").cast("double"), F.col("seasonal_index")).alias("adjusted_revenue"))

@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kibble.session import run_folder
+
 log = logging.getLogger("kibble")
 
 
@@ -78,6 +80,17 @@ class TableStore:
             return False
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written once to a fresh table in the session's shared folder and read back.
+
+    For results that several later steps read: none of them computes the rows again, and a lost
+    executor costs only the tasks it ran.
+    """
+    path = f"{run_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robins ``df`` over the cluster when it has fewer partitions than cores.
 

@@ -8,7 +8,8 @@ import pytest
 from compare import assert_same_rows, duckdb_over
 from conftest import data_root
 from kibble import jobs
-from kibble.operators import audits_sql, dimensions_sql, marts_sql, reports_sql, staging_sql
+from kibble.operators import (audits_sql, customers_sql, dimensions_sql, marts_sql, products_sql, reports_sql,
+                              staging_sql)
 
 CASES = {
     "staging_typed": (jobs.staging_typed, staging_sql.STAGING_TYPED_SQL),
@@ -46,6 +47,13 @@ CASES = {
                                     audits_sql.STAGING_REDELIVERED_RECORDS_SQL),
     "customer_versions_by_email": (jobs.customer_versions_by_email,
                                    audits_sql.CUSTOMER_VERSIONS_BY_EMAIL_SQL),
+    "customer_history_build": (jobs.customer_history_build, customers_sql.CUSTOMER_HISTORY_SQL),
+    "customer_segments": (jobs.customer_segments, customers_sql.CUSTOMER_SEGMENTS_SQL),
+    "customer_cohort_retention": (jobs.customer_cohort_retention, customers_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    "products_bought_together": (jobs.products_bought_together, products_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_abc_classes": (jobs.product_abc_classes, products_sql.PRODUCT_ABC_CLASSES_SQL),
+    "revenue_trend_and_seasonality": (jobs.revenue_trend_and_seasonality,
+                                      audits_sql.REVENUE_TREND_AND_SEASONALITY_SQL),
 }
 CASES.update({f"report_{n}": (getattr(jobs, f"report_{n}"), sql)
               for n, sql in reports_sql.REPORTS_SQL.items()})
