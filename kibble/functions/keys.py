@@ -6,8 +6,9 @@ row without looking the dimension up. Each value is encoded as
 ``<byte length>:<text>`` (NULL as ``~``) and the parts are joined with ``|``;
 the length prefix keeps ``('a', NULL)`` and ``(NULL, 'a')`` apart. The first 15
 hex digits of the MD5 of that string (60 bits) become a non-negative bigint.
-With 60 bits a collision is unlikely but possible, so the warehouse build checks
-key uniqueness after each dimension write.
+With 60 bits two rows of a large dimension can share a key. ``row_check`` holds 60 further bits, which tell
+such rows apart, and within ``moved_keys`` every row that had to give way gets its other key, in the
+dimension and in all that refer to it.
 
 ``key_sql`` writes the same expression in DuckDB SQL, for the reference
 queries that check these jobs.
@@ -15,6 +16,11 @@ queries that check these jobs.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +35,47 @@ def _encode(c: str | Column) -> Column:
     return F.coalesce(F.concat(F.octet_length(s).cast(T.StringType()), F.lit(":"), s), F.lit("~"))
 
 
+#: Hex digits of a key.
+KEY_DIGITS = 15
+
+#: (key, row check) of a row whose key another row has -> the key it gets instead.
+_moves: ContextVar[Mapping[tuple[int, int], int]] = ContextVar("moved_keys", default={})
+
+
+@contextmanager
+def moved_keys(moves: Mapping[tuple[int, int], int]) -> Iterator[None]:
+    """Within this block ``surrogate_key`` gives the rows named in ``moves`` their other keys."""
+    token = _moves.set(moves)
+    try:
+        yield
+    finally:
+        _moves.reset(token)
+
+
+def other_key(key: int, check: int, attempt: int) -> int:
+    """The key for a row that has to give way, the same on every run."""
+    return int(hashlib.md5(f"{key}:{check}:{attempt}".encode()).hexdigest()[:15], 16)
+
+
+def _digest(cols: tuple[str | Column, ...]) -> Column:
+    return F.md5(F.concat_ws("|", *[_encode(c) for c in cols]))
+
+
+def _number(digits: Column) -> Column:
+    return F.conv(digits, 16, 10).cast(T.LongType())
+
+
 def surrogate_key(*cols: str | Column) -> Column:
     """60-bit hash key of the given values, NULLs and empty strings kept distinct."""
-    text = F.concat_ws("|", *[_encode(c) for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast(T.LongType())
+    key = _number(F.substring(_digest(cols), 1, KEY_DIGITS))
+    others = [F.when((key == F.lit(old)) & (row_check(*cols) == F.lit(check)), F.lit(new))
+              for (old, check), new in _moves.get().items()]
+    return F.coalesce(*others, key) if others else key
+
+
+def row_check(*cols: str | Column) -> Column:
+    """60 bits of the same hash that are not in the key."""
+    return _number(F.substring(_digest(cols), 17, 15))
 
 
 def date_key(c: str | Column) -> Column:

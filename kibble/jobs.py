@@ -15,6 +15,7 @@ from kibble.operators import audits, customers, dimensions, fact, marts, periods
 from kibble.plans.publish import publish_mart, publish_marts, publish_reports, publish_subject_tables
 from kibble.plans.refresh import full_refresh, load_staging
 from kibble.plans.warehouse import write_warehouse
+from kibble.schema import STAGING_COLUMNS
 from kibble.session import run_folder
 from kibble.sources.tables import TableStore, Warehouse, spread, table_row_counts
 
@@ -52,7 +53,7 @@ def feed_csv_load(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     store = _out_store(spark, out_dir, "staging")
     load_staging(read_table(spark, tables_dir, "feed_csv_files"), store)
-    return store.read("staging")
+    return store.read("staging").select(*STAGING_COLUMNS)
 
 
 def staging_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -166,14 +166,21 @@ def dim_customer_pet(typed: DataFrame, customers: DataFrame | None = None) -> Da
     ``typed``. Both sides are deduplicated before the join on email, so a hot
     email joins a handful of rows, not its sales.
     """
-    if customers is None:
-        customers = dim_customer(typed)
-    pets = (
+    return attach_pets(customer_pets(typed), dim_customer(typed) if customers is None else customers)
+
+
+def customer_pets(typed: DataFrame) -> DataFrame:
+    """Each distinct pet description of an email."""
+    return (
         typed.where(not_blank("customer_email")
                     & any_not_blank("customer_pet_type", "customer_pet_name", "customer_pet_breed"))
         .select("customer_email", "customer_pet_type", "customer_pet_name", "customer_pet_breed")
         .distinct()
     )
+
+
+def attach_pets(pets: DataFrame, customers: DataFrame) -> DataFrame:
+    """``pets`` with the key of every customer version of their email instead of the email."""
     return (
         pets.join(customers.select("customer_email", "customer_key"), "customer_email", "inner")
         .select("customer_key", "customer_pet_type", "customer_pet_name", "customer_pet_breed")

@@ -52,9 +52,11 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, sort_by: Sequence[str] | None = None,
               partition_by: Sequence[str] | None = None, mode: str = "overwrite",
-              options: Mapping[str, str] | None = None) -> int:
+              options: Mapping[str, str] | None = None, folder: str = "") -> int:
         """Replaces (or appends to) table ``name`` and returns the rows written.
 
+        ``folder`` names a partition's folder within the table; only that partition is then replaced.
+
         ``sort_by`` range-partitions and sorts the output, so file statistics
         (Parquet min/max) serve as a sparse index on those columns.
         """
@@ -67,7 +69,7 @@ class TableStore:
         if self.fmt == "jdbc":
             writer.option("dbtable", self.location(name)).save()
         else:
-            writer.save(self.location(name))
+            writer.save(f"{self.location(name)}/{folder}".rstrip("/"))
         rows = int(obs.get.get("rows", 0))
         log.info("wrote %s: %d rows", self.location(name), rows)
         return rows

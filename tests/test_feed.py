@@ -62,6 +62,9 @@ def test_null_id_source_is_allowed(spark):
     "1,too,few,fields",
     record(1) + ",one too many",
     record(1).replace("1,", "x1,", 1),
+    record(1).replace("1,", '"",', 1),
+    '"' + record(1),
+    record(1) + '"',
     "",
 ])
 def test_malformed_record_fails_the_load(spark, bad):
@@ -70,6 +73,12 @@ def test_malformed_record_fails_the_load(spark, bad):
         load_feed(files_df(spark, [("a.csv", body)])).collect()
 
 
+def test_unclosed_quote_in_the_header_fails_the_load(spark):
+    with pytest.raises(Exception, match="malformed"):
+        load_feed(files_df(spark, [("a.csv", '"' + HEADER + "\n" + record(1) + "\n")])).collect()
+    assert load_feed(files_df(spark, [("empty.csv", ""), ("header.csv", HEADER)])).count() == 0
+
+
 def test_failed_load_leaves_the_old_staging_table(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     good = "\n".join([HEADER, record(1), record(2)]) + "\n"

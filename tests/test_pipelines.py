@@ -15,8 +15,7 @@ SMALL = str(data_root() / "sf0.001")
 
 
 def _table(store, name):
-    df = store.read(name)
-    return df.drop("load_id") if "load_id" in df.columns else df
+    return store.read(name).drop("load_id", "row_check")
 
 
 def _same(a, b):
