@@ -47,6 +47,14 @@ def test_running_totals_equal_a_plain_sum(spark):
     rows = spark.createDataFrame(values, "at int, amount long")
     found = {r["at"]: r["amount_before"] for r in with_totals_before(rows, [F.col("at")], ["amount"]).collect()}
     assert found == {at: sum(a or 0 for b, a in values if b < at) for at, _ in values}
+    halves = rows.withColumn("half", F.when(F.col("at") > 50, 1)).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that a half fills several ranges
+    try:
+        found = {r["at"]: r["amount_before"]
+                 for r in with_totals_before(halves, [F.col("at").desc()], ["amount"], within=["half"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {at: sum(a or 0 for b, a in values if b > at and (b > 50) == (at > 50)) for at, _ in values}
     assert with_totals_before(rows.where("false"), [F.col("at")], ["amount"]).count() == 0
 
 
