@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.llm import (bpe, cotraining, line_dedup, mixing, near_duplicates, quality_rules, token_counts,
+from kibble.llm import (bpe, cotraining, licenses, line_dedup, mixing, near_duplicates, quality_rules, token_counts,
                         url_templates, vector_search, virtual_slots)
 from kibble.session import run_folder
 
@@ -84,3 +84,17 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that stand earlier in the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of every document's license statements, and how often and where the base phrases stand."""
+    def labels(statements):
+        return F.array_join(F.array_sort(F.array_distinct(statements["label"])), ",")
+
+    found = licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+    base = F.filter("statements", lambda s: s["kind"] == "phrase")
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"), labels(base).alias("base_labels"),
+        labels(F.col("statements")).alias("labels"),
+        F.coalesce(F.array_max("statements.certainty"), F.lit(0.0)).alias("score"))
