@@ -138,9 +138,20 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: s
 
     Rows come shard by shard, in random order within each.
     """
-    row, = free_names(docs.columns, "row")
-    rows = docs.select(F.col(doc_id).alias("key"), F.col(source).alias("source"),
-                       word_count(F.col(text)).alias("size"), F.struct(*docs.columns).alias(row))
-    drawn = place_documents(rows).select("key", row, F.posexplode("shards").alias("copy", "shard"))
-    return drawn.select("shard", F.xxhash64(F.lit(SEED), "key", "copy").alias("at"), row).repartition(
-        "shard", F.pmod("at", F.lit(8))).sortWithinPartitions("shard", "at").select(f"{row}.*")
+    whole, key, drawn_whole, shards, repeated = free_names(docs.columns, "whole", "key", "drawn_whole", "shards", "repeated")
+    rows = docs.select(F.col(doc_id).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                       F.xxhash64(*docs.columns).alias("whole"))
+    # Texts stay where they are until it is known who draws them. Equal rows are drawn as one, several times.
+    placed = place_documents(rows).withColumn("row", F.monotonically_increasing_id())
+    drawn = placed.select("key", "whole", "row", F.explode("shards").alias("shard"))
+    counted = drawn.groupBy("key", "whole", "shard").agg(F.count("*").alias("n"), F.min("row").alias("low"), F.max("row").alias("high"))
+    draws = stored(counted.groupBy("key", "whole").agg(
+        F.collect_list(F.struct("shard", "n")).alias("shards"), (F.min("low") < F.max("high")).alias("repeated")), "draws")
+    found = docs.withColumn(whole, F.xxhash64(*docs.columns)).join(
+        draws.toDF(key, drawn_whole, shards, repeated),
+        F.col(doc_id).eqNullSafe(F.col(key)) & (F.col(whole) == F.col(drawn_whole)))
+    once = found.where(~F.col(repeated)).unionByName(found.where(F.col(repeated)).dropDuplicates([key, whole]))
+    each = once.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("key"), F.explode(shards).alias("draw")).select(
+        "row", "key", "draw.shard", F.posexplode(F.sequence(F.lit(1), F.col("draw.n"))).alias("copy", "number"))
+    return each.select("shard", F.xxhash64(F.lit(SEED), "key", "copy").alias("at"), "row").repartition(
+        "shard", F.pmod("at", F.lit(8))).sortWithinPartitions("shard", "at").select("row.*")

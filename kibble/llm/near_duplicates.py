@@ -9,15 +9,20 @@ that in one of them such a pair differs at most once, and a document emits one k
 leave one position out of a chunk. A pair at exactly the lowest overlap differs in 16 positions on
 average, and in more than ``MAX_DISTANCE`` about once in 20,000 times.
 
-Documents with the same words are one node. Large groups never meet pair by pair: first every node is
-compared with the smallest one it shares a key with, then only nodes of different groups that still
-share a key are. As pairs inside a group change nothing, the groups are those of all pairs. Every
-link is confirmed on the full sets.
+Documents with the same words are one node. The nodes of one key never meet pair by pair. In a few
+rounds each is compared with one that leads a key of its, if they aren't in one group yet, which joins
+large groups of copies. Keys that then still hold several groups are mostly passages that unlike documents
+share. Their nodes are compared only if they also share one of their rarest shingles: ordered from rare
+to frequent, two sets that overlap enough must have one in common before either reaches its last
+``PERCENT``. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kibble.llm.components import connected_components
 from kibble.llm.scratch import stored
-from kibble.llm.text import free_names, lower_ascii, words
+from kibble.llm.text import free_names
 
 SHINGLE = 5
 PERCENT = 75
@@ -34,8 +39,10 @@ POSITIONS = 64
 MAX_DISTANCE = 29
 #: With so many chunks, ``MAX_DISTANCE`` differences leave at least one chunk with one or none.
 CHUNKS = MAX_DISTANCE // 2 + 1
-#: Low bits of the minima that may differ: 8 on average at the lowest overlap, 27 for a sixth.
-MAX_BITS = 20
+#: Rounds in which nodes are compared with leaders. They only save work: what they leave is compared after.
+ROUNDS = 3
+#: Bytes of a text that are hashed in one step.
+PIECE = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -45,9 +52,43 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_hashes(word_hashes: np.ndarray) -> np.ndarray:
-    """Distinct hashes of the runs of five words; shorter texts are one run."""
-    h = word_hashes.view(np.uint64)
+@lru_cache(4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the power of 0 to ``size``, modulo 2**64."""
+    factors = np.full(size + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+_BASE = 0xD1342543DE82EF95
+_LETTERS = _mixed(np.arange(1, 257, dtype=np.uint64))
+_BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
+_GAPS = re.compile(rb"  +")
+
+
+def normal_words(text: bytes) -> bytes:
+    """The words of a UTF-8 text with one space between them, A to Z in lower case."""
+    return _GAPS.sub(b" ", text.lower().translate(_BLANKS)).strip(b" ")
+
+
+def word_hashes(words: bytes) -> np.ndarray:
+    """A hash of each word of ``normal_words``: the sum of its letters' codes times growing powers."""
+    hashes, at = [], 0
+    while at < len(words):
+        end = words.find(b" ", at + PIECE)
+        piece = np.frombuffer(words, np.uint8, (len(words) if end < 0 else end) - at, at)
+        size = 1 << len(piece).bit_length()
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_LETTERS[piece] * _powers(_BASE, size)[:len(piece)], out=sums[1:])
+        gaps = np.flatnonzero(piece == 32)
+        starts, ends = np.concatenate([[0], gaps + 1]), np.concatenate([gaps, [len(piece)]])
+        hashes.append(_mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[starts]))
+        at += len(piece) + 1
+    return np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
+
+
+def shingle_hashes(h: np.ndarray) -> np.ndarray:
+    """Distinct hashes of the runs of five words, from the words' hashes; shorter texts are one run."""
     runs = max(1, len(h) - SHINGLE + 1)
     found = np.full(runs, len(h) if len(h) < SHINGLE else SHINGLE, np.uint64)
     for k in range(min(SHINGLE, len(h))):
@@ -87,76 +128,126 @@ def chunk_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, copy and text of each row -> id, copy, node, size of its set and keys; without words no node."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
-            hashes = part.column(2)
-            ends, values = hashes.offsets.to_numpy(), hashes.values.to_numpy()
-            sets = [shingle_hashes(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            signed = np.stack([signature(s) for s in sets])
-            bits = np.packbits(signed & 1, axis=1).view(np.int64)[:, 0]
-            keys = pa.array(chunk_keys(signed).ravel())
-            places = pa.array(np.arange(0, POSITIONS * len(sets) + 1, POSITIONS, np.int32))
+        for at in range(0, batch.num_rows, 256):  # bounds what one step holds
+            part = batch.slice(at, 256)
+            texts = [normal_words(text.as_py() or b"") for text in part.column(2)]
+            sets = [shingle_hashes(word_hashes(words)) if words else None for words in texts]
+            signed = [signature(s) for s in sets if s is not None]
+            keys = iter(chunk_keys(np.stack(signed)) if signed else ())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits),
-                 pa.ListArray.from_arrays(places, keys)], ["id", "node", "n_shingles", "bits", "keys"])
-
+                [part.column(0), part.column(1), pa.array([md5(words).digest() if words else None for words in texts], pa.binary()),
+                 pa.array([0 if s is None else len(s) for s in sets], pa.int64()),
+                 pa.array([None if s is None else next(keys) for s in sets], pa.list_(pa.int64()))],
+                ["id", "copy", "node", "n_shingles", "keys"])
 
-def _node(tokens: Column) -> Column:
-    """Names a document by its words; NULL for one without words."""
-    return F.when(F.size(tokens) > 0, F.unhex(F.md5(F.array_join(tokens, " "))))
 
-
-def _worded(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    rows = docs.select(F.col(doc_id).alias("id"), words(lower_ascii(F.col(text))).alias("tokens"))
-    return rows.select("id", _node(F.col("tokens")).alias("node"), "tokens")
+def _copy(text: str) -> Column:
+    """Tells rows with one id but different texts apart."""
+    return F.xxhash64(text)
 
 
 def _shingle_sets(docs: DataFrame, doc_id: str, text: str, wanted: DataFrame) -> DataFrame:
-    """``node`` and ``shingles`` of the nodes in ``wanted``, read from one document of each."""
-    ids = wanted.select("node", "id").toDF("wanted_node", "wanted_id")
-    found = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(
-        ids, F.col("id").eqNullSafe(F.col("wanted_id"))).withColumn("tokens", words(lower_ascii(F.col("text"))))
-    found = found.where(_node(F.col("tokens")) == F.col("wanted_node")).select(
-        F.col("wanted_node").alias("node"), F.transform("tokens", lambda w: F.xxhash64(w)).alias("hashes"))
+    """``node`` and ``shingles`` of the nodes in ``wanted``, read from one document of each.
+
+    ``wanted`` is a written table, so Spark knows its size: while it is small, it goes to the texts.
+    """
+    texts = docs.select(F.col(doc_id).alias("doc_id"), _copy(text).alias("doc_copy"), F.col(text).cast("binary").alias("text"))
+    found = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("doc_copy") == F.col("copy"))).select("node", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, values = batch.column(1).offsets.to_numpy(), batch.column(1).values.to_numpy()
-            made = [shingle_hashes(values[a:b]).view(np.int64) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.list_(pa.int64()))],
-                                             ["node", "shingles"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                made = [shingle_hashes(word_hashes(normal_words(t.as_py()))).view(np.int64) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(made, pa.list_(pa.int64()))], ["node", "shingles"])
 
     return found.mapInArrow(sets, "node binary, shingles array<bigint>").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets overlap enough."""
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    """The pairs whose full sets overlap enough. ``b`` may be a node of very many pairs, ``a`` of a few."""
+    both = pairs.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.withColumn("shared", shared).where(
         100 * F.col("shared") >= PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
-def _close(x: str, y: str) -> Column:
-    return F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
+def _grouped_keys(keyed: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``key``, ``node`` and ``component`` where nodes of several groups share a key."""
+    rows = keyed.withColumn("component", F.col("node"))
+    if links is not None:
+        rows = keyed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(rows.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
+
+
+def _leader_pairs(keyed: DataFrame, seed: int) -> DataFrame:
+    """Each node with one leader of its keys that is in another group; a key's leader is drawn by hash."""
+    drawn = F.struct(F.xxhash64(F.lit(seed), "node").alias("drawn"), "node", "component")
+    leaders = keyed.groupBy("key").agg(F.min(drawn).alias("leader"))
+    return keyed.join(leaders, "key").where(F.col("component") != F.col("leader.component")).groupBy("node").agg(
+        F.min(F.struct("leader.drawn", "leader.node"))["node"].alias("b")).select(F.col("node").alias("a"), "b")
+
+
+def _rare_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rarest shingles of each of ``nodes`` as ``key``, with the set's ``size`` and the ``place`` in it.
+
+    A set's order is from rare to frequent among these nodes. Shingles of one node only are left out
+    once they have taken their place.
+    """
+    elements = sets.join(nodes, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    often = elements.groupBy("key").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "key"))
+    return elements.join(often, "key").withColumn("place", place).where(
+        (F.col("often") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1)).drop("often")
 
 
 def _cross_pairs(keyed: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a key and lie in different groups.
+    """Pairs of nodes that share a rare shingle, lie in different groups and can overlap enough.
 
-    ``keyed`` has ``key``, ``node``, ``bits`` and ``component``. Only keys with several groups count;
-    their groups are paired first, so the members of one large group never meet each other.
+    The groups of a key are paired first, so the members of one large group never meet each other. The
+    first shingle that two sets share leaves at most the rest of either after it to be shared.
     """
     groups = keyed.select("key", "component").distinct()
-    mixed = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("key")
-    groups = groups.join(mixed, "key", "left_semi")
     met = groups.toDF("key", "low").join(groups.toDF("key", "high"), "key").where("low < high")
-    left = keyed.toDF("key", "a", "a_bits", "low")
-    right = keyed.toDF("key", "b", "b_bits", "high")
-    return met.join(left, ["key", "low"]).join(right, ["key", "high"]).where(_close("a_bits", "b_bits")).select(
-        "a", "b").distinct()
+    left = keyed.select("key", F.col("component").alias("low"), F.col("node").alias("a"), F.col("size").alias("m"), F.col("place").alias("i"))
+    right = keyed.select("key", F.col("component").alias("high"), F.col("node").alias("b"), F.col("size").alias("n"), F.col("place").alias("j"))
+    possible = 1 + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
+    return met.join(left, ["key", "low"]).join(right, ["key", "high"]).where(
+        possible * (100 + PERCENT) >= PERCENT * (F.col("m") + F.col("n"))).select("a", "b").distinct()
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each row's ``id``, ``copy``, ``node``, ``n_shingles`` and ``component_id``."""
+    rows = docs.select(F.col(doc_id).alias("id"), _copy(text).alias("copy"), F.col(text).cast("binary"))
+    signed = stored(rows.mapInArrow(
+        _sign, f"id {rows.schema['id'].dataType.simpleString()}, copy bigint, node binary, n_shingles bigint, keys array<bigint>"),
+        "signatures")
+    nodes = signed.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("id", "copy")).alias("first"), F.first("keys").alias("keys"))
+    keys = nodes.select("first.*", "node", F.explode("keys").alias("key"))
+    # Most keys occur once. Counting them by a short tag keeps this pass small.
+    tag = F.xxhash64("node")
+    shared = keys.groupBy("key").agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where("low < high")
+    keyed = stored(keys.join(shared.select("key"), "key", "left_semi"), "shared-keys")
+    wanted = stored(keyed.select("id", "copy", "node").distinct(), "shared-nodes")
+    sets = stored(_shingle_sets(docs, doc_id, text, wanted), "shingles")
+
+    links, open_keys = None, _grouped_keys(keyed.select("key", "node"), None)
+    for seed in range(ROUNDS):
+        more = _confirmed(_leader_pairs(open_keys, seed), sets)
+        links = stored(more if links is None else links.unionByName(more), "links")
+        open_keys = _grouped_keys(open_keys.select("key", "node"), links)
+    rest = _rare_shingles(sets, open_keys.select("node", "component").distinct())
+    pairs = stored(_cross_pairs(stored(rest, "rare-shingles")), "pairs")
+    found = connected_components(links.unionByName(_confirmed(pairs, sets)))
+
+    members = signed.drop("keys").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = members.where("node is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    return members.join(smallest, "component", "left").select(
+        "id", "copy", "node", "n_shingles", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,52 +260,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    worded = _worded(docs, doc_id, text)
-    signed = stored(worded.where("node is not null").select(
-        "id", "node", F.transform("tokens", lambda w: F.xxhash64(w)).alias("hashes")).mapInArrow(
-        _sign, f"id {worded.schema['id'].dataType.simpleString()}, node binary, n_shingles bigint, bits bigint, "
-               "keys array<bigint>"), "signatures")
-    nodes = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bits").alias("bits"),
-                                       F.first("keys").alias("keys"))
-    keys = nodes.select("id", "node", "bits", F.explode("keys").alias("key"))
-    # Most keys occur once. Counting them by a short tag keeps this pass small.
-    tag = F.xxhash64("node")
-    shared = keys.groupBy("key").agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where("low < high")
-    keyed = stored(keys.join(shared.select("key"), "key", "left_semi"), "shared-keys")
-    sets = stored(_shingle_sets(docs, doc_id, text, keyed.select("node", "id").distinct()), "shingles")
-
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("node", "bits")).alias("leader"))
-    stars = keyed.join(leaders, "key").withColumn("leader_bits", F.col("leader.bits")).where(
-        (F.col("node") != F.col("leader.node")) & _close("bits", "leader_bits")).groupBy("node").agg(
-        F.min("leader.node").alias("b")).select(F.col("node").alias("a"), "b")
-    links = stored(_confirmed(stars, sets), "star-links")
-    first = connected_components(links)
-    grouped = keyed.join(first, "node", "left").select(
-        "key", "node", "bits", F.coalesce("component", "node").alias("component"))
-    more = _confirmed(_cross_pairs(stored(grouped, "grouped-keys")), sets)
-    found = connected_components(links.unionByName(more))
-
-    members = signed.select("id", "node", "n_shingles").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    grouped_rows = members.join(smallest, "component").select("id", "node", "n_shingles", "component_id")
-    alone = worded.where("node is null").select(
-        "id", "node", F.lit(0).cast("long").alias("n_shingles"), F.col("id").alias("component_id"))
-    return grouped_rows.unionByName(alone)
-
-
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     Rows that repeat a document's id and words go as well; documents without words all stay.
     """
-    node, kept_id, kept_node, copy = free_names(docs.columns, "node", "kept_id", "kept_node", "copy")
-    kept = _grouped(docs, doc_id, text).where(
-        F.col("node").isNotNull() & F.col("id").eqNullSafe(F.col("component_id"))).select("id", "node").distinct()
-    rows = docs.withColumn(node, _node(words(lower_ascii(F.col(text)))))
-    firsts = rows.where(F.col(node).isNotNull()).join(
-        kept.toDF(kept_id, kept_node),
-        F.col(doc_id).eqNullSafe(F.col(kept_id)) & (F.col(node) == F.col(kept_node)), "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy(doc_id, node).orderBy(doc_id))).where(F.col(copy) == 1)
-    return firsts.select(*docs.columns).unionByName(rows.where(F.col(node).isNull()).select(*docs.columns))
+    copy, kept_id, kept_copy, repeated = free_names(docs.columns, "copy", "kept_id", "kept_copy", "repeated")
+    rows = _grouped(docs, doc_id, text).where(F.col("id").eqNullSafe(F.col("component_id")))
+    firsts = rows.where("node is not null").groupBy("id", "node").agg(F.min("copy").alias("copy"), (F.count("*") > 1).alias("repeated"))
+    kept = stored(firsts.drop("node").unionByName(
+        rows.where("node is null").select("id", "copy", F.lit(False).alias("repeated")).distinct()), "kept")
+    found = docs.withColumn(copy, _copy(text)).join(
+        kept.toDF(kept_id, kept_copy, repeated), F.col(doc_id).eqNullSafe(F.col(kept_id)) & (F.col(copy) == F.col(kept_copy)))
+    return found.where(~F.col(repeated)).unionByName(
+        found.where(F.col(repeated)).dropDuplicates([doc_id, copy])).select(*docs.columns)

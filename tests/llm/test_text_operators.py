@@ -77,6 +77,40 @@ def test_sources_give_their_targets(spark):
     assert abs(mixing.mix(rows).count() - 4500) <= 3
 
 
+def test_the_mixture_holds_the_copies_that_were_counted(docs):
+    """Repeated rows and rows without an id are drawn as often as any other."""
+    taken = Counter()
+    for r in mixing.words_taken(docs).collect():
+        taken[r.doc_id] += len(r.shards)
+    mixed = mixing.mix(docs)
+    assert Counter(r.doc_id for r in mixed.collect()) == +taken and mixed.columns == docs.columns
+    assert mixed.exceptAll(docs.unionAll(docs)).isEmpty()
+
+
+def test_groups_equal_a_comparison_of_all_documents(spark):
+    """Near copies of one text, copies of copies, and unlike documents that share a long passage."""
+    rng = random.Random(8)
+    passage, base = prose(20, 80), prose(21, 120).split()
+
+    def changed(tokens, n):
+        tokens = list(tokens)
+        for at in rng.sample(range(len(tokens)), n):
+            tokens[at] = f"new{rng.random()}"
+        return tokens
+
+    texts = [changed(base, rng.choice([0, 1, 2, 3, 4, 8])) for _ in range(60)]
+    texts += [changed(texts[-1], 2) for _ in range(5)] + [(passage + " " + prose(i, rng.randint(5, 90))).split() for i in range(60)]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == dict(enumerate(group))
+
+
 def test_word_hashes_of_the_longest_line_sum_to_a_long():
     longest = 2**31 - 1  # elements that an array can hold
     assert longest * line_dedup.HASH_MASK < 2**63
