@@ -10,7 +10,7 @@ leave one position out of a chunk. A pair at exactly the lowest overlap differs
 average, and in more than ``MAX_DISTANCE`` about once in 20,000 times.
 
 Documents with the same words are one node. The nodes of one key never meet pair by pair. In a few
-rounds each is compared with one that leads a key of its, if they aren't in one group yet, which joins
+rounds each is compared with the leader of one of its keys, if they aren't in one group yet, which joins
 large groups of copies. Keys that then still hold several groups are mostly passages that unlike documents
 share. Their nodes are compared only if they also share one of their rarest shingles: ordered from rare
 to frequent, two sets that overlap enough must have one in common before either reaches its last
@@ -184,11 +184,18 @@ def _grouped_keys(keyed: DataFrame, links: DataFrame | None) -> DataFrame:
 
 
 def _leader_pairs(keyed: DataFrame, seed: int) -> DataFrame:
-    """Each node with one leader of its keys that is in another group; a key's leader is drawn by hash."""
-    drawn = F.struct(F.xxhash64(F.lit(seed), "node").alias("drawn"), "node", "component")
-    leaders = keyed.groupBy("key").agg(F.min(drawn).alias("leader"))
+    """Each node with one leader of its keys that is in another group.
+
+    At first the node whose keys are the most common leads: among copies with changes here and there it
+    is the one with the fewest, to which most others are linked. Later leaders are drawn by hash.
+    """
+    ranked = keyed.withColumn("rank", F.xxhash64(F.lit(seed), "node"))
+    if seed == 0:
+        common = keyed.join(keyed.groupBy("key").agg(F.count("*").alias("nodes")), "key")
+        ranked = keyed.join(common.groupBy("node").agg((-F.sum("nodes")).alias("rank")), "node")
+    leaders = ranked.groupBy("key").agg(F.min(F.struct("rank", "node", "component")).alias("leader"))
     return keyed.join(leaders, "key").where(F.col("component") != F.col("leader.component")).groupBy("node").agg(
-        F.min(F.struct("leader.drawn", "leader.node"))["node"].alias("b")).select(F.col("node").alias("a"), "b")
+        F.min(F.struct("leader.rank", "leader.node"))["node"].alias("b")).select(F.col("node").alias("a"), "b")
 
 
 def _rare_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -207,16 +214,20 @@ def _rare_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
 def _cross_pairs(keyed: DataFrame) -> DataFrame:
     """Pairs of nodes that share a rare shingle, lie in different groups and can overlap enough.
 
-    The groups of a key are paired first, so the members of one large group never meet each other. The
-    first shingle that two sets share leaves at most the rest of either after it to be shared.
+    The first shingle that two sets share leaves at most the rest of either after it to be shared. For
+    the smaller set this means that it comes very early, before a part of ``100 - PERCENT`` in
+    ``100 + PERCENT`` is over. Documents that share a passage but differ in more than that never get
+    so far. The groups of a key are paired first, so the members of one large group never meet each other.
     """
-    groups = keyed.select("key", "component").distinct()
-    met = groups.toDF("key", "low").join(groups.toDF("key", "high"), "key").where("low < high")
-    left = keyed.select("key", F.col("component").alias("low"), F.col("node").alias("a"), F.col("size").alias("m"), F.col("place").alias("i"))
-    right = keyed.select("key", F.col("component").alias("high"), F.col("node").alias("b"), F.col("size").alias("n"), F.col("place").alias("j"))
-    possible = 1 + F.least(F.col("m") - F.col("i"), F.col("n") - F.col("j"))
-    return met.join(left, ["key", "low"]).join(right, ["key", "high"]).where(
-        possible * (100 + PERCENT) >= PERCENT * (F.col("m") + F.col("n"))).select("a", "b").distinct()
+    rest = F.col("size") - F.col("place") + 1
+    small = keyed.where(rest * (100 + PERCENT) >= 2 * PERCENT * F.col("size")).select(
+        "key", F.col("component").alias("low"), F.col("node").alias("a"), F.col("size").alias("m"), rest.alias("i"))
+    large = keyed.select(
+        "key", F.col("component").alias("high"), F.col("node").alias("b"), F.col("size").alias("n"), rest.alias("j"))
+    met = small.select("key", "low").distinct().join(large.select("key", "high").distinct(), "key").where("low != high")
+    enough = F.least("i", "j") * (100 + PERCENT) >= PERCENT * (F.col("m") + F.col("n"))
+    return met.join(small, ["key", "low"]).join(large, ["key", "high"]).where((F.col("m") <= F.col("n")) & enough).select(
+        "a", "b").distinct()
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
