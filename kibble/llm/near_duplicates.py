@@ -224,8 +224,11 @@ def _cross_pairs(keyed: DataFrame) -> DataFrame:
         "key", F.col("component").alias("low"), F.col("node").alias("a"), F.col("size").alias("m"), rest.alias("i"))
     large = keyed.select(
         "key", F.col("component").alias("high"), F.col("node").alias("b"), F.col("size").alias("n"), rest.alias("j"))
-    met = small.select("key", "low").distinct().join(large.select("key", "high").distinct(), "key").where("low != high")
     enough = F.least("i", "j") * (100 + PERCENT) >= PERCENT * (F.col("m") + F.col("n"))
+    # Two groups can only be linked here if the smallest sets and the longest rests of both would be.
+    met = small.groupBy("key", "low").agg(F.min("m").alias("m"), F.max("i").alias("i")).join(
+        large.groupBy("key", "high").agg(F.min("n").alias("n"), F.max("j").alias("j")), "key").where(
+        (F.col("low") != F.col("high")) & enough).select("key", "low", "high")
     return met.join(small, ["key", "low"]).join(large, ["key", "high"]).where((F.col("m") <= F.col("n")) & enough).select(
         "a", "b").distinct()
 
