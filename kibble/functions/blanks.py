@@ -37,3 +37,9 @@ def any_not_blank(*cols: str | Column) -> Column:
 def blank_to_null(c: str | Column) -> Column:
     c = _col(c)
     return F.when(not_blank(c), c)
+
+
+def folded(c: str | Column) -> Column:
+    """Text without surrounding spaces and with A-Z in lower case; NULL if nothing is left."""
+    text = F.translate(F.trim(_col(c)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(text != "", text)

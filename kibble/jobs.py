@@ -9,14 +9,19 @@ omitted they write to a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kibble.operators import audits, customers, dimensions, fact, marts, periods, products, reports, staging
+from kibble.operators import (audits, cube, customers, dimensions, fact, identities, marts, periods, products, reports,
+                              staging)
+from kibble.plans.anonymize import anonymize_inactive
 from kibble.plans.publish import publish_mart, publish_marts, publish_reports, publish_subject_tables
 from kibble.plans.refresh import full_refresh, load_staging
 from kibble.plans.warehouse import write_warehouse
 from kibble.schema import STAGING_COLUMNS
 from kibble.session import run_folder
+from kibble.sources.feed import delivery_audit
 from kibble.sources.tables import TableStore, Warehouse, spread, table_row_counts
 
 SNAPSHOT_PREFIX = "wh_"
@@ -295,6 +300,31 @@ def revenue_trend_and_seasonality(spark, tables_dir):
     return periods.revenue_trend_and_seasonality(snapshot(spark, tables_dir))
 
 
+def product_demand_forecast(spark, tables_dir):
+    """Units that each product is expected to sell in three months, beside what was sold."""
+    return products.product_demand_forecast(snapshot(spark, tables_dir))
+
+
+def revenue_change_drivers(spark, tables_dir):
+    """Each category's yearly change of revenue, split into volume, price and assortment."""
+    return periods.revenue_change_drivers(snapshot(spark, tables_dir))
+
+
+def sales_cube(spark, tables_dir):
+    """Sales totalled by every combination of year, product category and countries."""
+    return cube.sales_cube(snapshot(spark, tables_dir))
+
+
+def customer_identities(spark, tables_dir):
+    """Customer emails that belong to the same person, from staging."""
+    return identities.customer_identities(_staging(spark, tables_dir))
+
+
+def feed_delivery_audit(spark, tables_dir):
+    """Delivered files with their malformed and repeated records, before any load."""
+    return delivery_audit(read_table(spark, tables_dir, "feed_csv_files"))
+
+
 # ---- pipelines that write tables ---------------------------------------------------------
 
 def warehouse_build(spark, tables_dir, out_dir: str | None = None, lookup: str = "exact"):
@@ -321,3 +351,12 @@ def full_refresh_run(spark, tables_dir, out_dir: str | None = None, lookup: str
     """Delivered files -> staging -> warehouse -> reports and marts; returns 45 row counts."""
     return full_refresh(read_table(spark, tables_dir, "feed_csv_files"),
                         _out_store(spark, out_dir, "refresh"), lookup)
+
+
+def inactive_customer_anonymization(spark, tables_dir, out_dir: str | None = None,
+                                    cutoff: datetime.date = datetime.date(2025, 1, 1)):
+    """Rebuilds all tables without the personal data of customers who last bought before ``cutoff``.
+
+    Returns the new staging rows.
+    """
+    return anonymize_inactive(_staging(spark, tables_dir), _out_store(spark, out_dir, "anonymized"), cutoff)

@@ -113,3 +113,45 @@ SELECT month_start, revenue, trend, seasonal_index,
        CAST(revenue AS DOUBLE) / nullif(seasonal_index, 0) AS adjusted_revenue
 FROM trends LEFT JOIN indices ON m = month(month_start)
 """
+
+SALES_CUBE_SQL = """
+WITH sales AS (
+  SELECT d.year AS sale_year, pc.category_name AS product_category, cc.country_name AS customer_country,
+         sc.country_name AS store_country, sale_total_price, sale_quantity, customer_email
+  FROM wh_fact_sales f LEFT JOIN wh_dim_date d USING (date_key)
+  LEFT JOIN wh_dim_product p USING (product_key) LEFT JOIN wh_dim_product_category pc USING (category_key)
+  LEFT JOIN wh_dim_customer c USING (customer_key) LEFT JOIN wh_dim_country cc ON cc.country_key = c.country_key
+  LEFT JOIN wh_dim_store s USING (store_key) LEFT JOIN wh_dim_country sc ON sc.country_key = s.country_key
+)
+SELECT concat_ws(',', CASE WHEN grouping(sale_year) = 0 THEN 'sale_year' END,
+                 CASE WHEN grouping(product_category) = 0 THEN 'product_category' END,
+                 CASE WHEN grouping(customer_country) = 0 THEN 'customer_country' END,
+                 CASE WHEN grouping(store_country) = 0 THEN 'store_country' END) AS grouped_by,
+       sale_year, product_category, customer_country, store_country,
+       CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(sale_quantity) AS BIGINT) AS total_quantity, count(*) AS number_of_sales,
+       count(DISTINCT customer_email) AS number_of_customers
+FROM sales GROUP BY CUBE (sale_year, product_category, customer_country, store_country)
+HAVING count(*) > 0
+"""
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH sold AS (
+  SELECT product_key, category_name AS product_category, d.year AS sale_year, sum(sale_quantity) AS q, sum(sale_total_price) AS r
+  FROM wh_fact_sales JOIN wh_dim_date d USING (date_key) JOIN wh_dim_product USING (product_key)
+  LEFT JOIN wh_dim_product_category USING (category_key)
+  WHERE sale_quantity IS NOT NULL AND sale_total_price IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT coalesce(a.sale_year, b.sale_year + 1) AS sale_year, coalesce(a.product_category, b.product_category) AS product_category,
+         coalesce(a.q, 0) AS q, coalesce(b.q, 0) AS q0, coalesce(a.r, 0) AS r, coalesce(b.r, 0) AS r0
+  FROM sold a FULL JOIN sold b ON a.product_key = b.product_key AND a.sale_year = b.sale_year + 1
+    AND coalesce(a.product_category, chr(1)) = coalesce(b.product_category, chr(1))
+)
+SELECT sale_year, product_category, CAST(sum(r - r0) AS DECIMAL(21,2)) AS revenue_change,
+       coalesce(sum((q - q0) * r0::DOUBLE / q0) FILTER (q > 0 AND q0 > 0), 0) AS volume_effect,
+       coalesce(sum(r::DOUBLE - q * r0::DOUBLE / q0) FILTER (q > 0 AND q0 > 0), 0) AS price_effect,
+       coalesce(sum((r - r0)::DOUBLE) FILTER (NOT (q > 0 AND q0 > 0)), 0) AS assortment_effect
+FROM pairs
+WHERE sale_year IN (SELECT sale_year FROM sold) AND sale_year - 1 IN (SELECT sale_year FROM sold)
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kibble.operators import reports as P
 from kibble.operators import rollups as R
 from kibble.schema import MONEY_SUM
+from kibble.sources.tables import written
 
 _STEP_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
@@ -71,3 +72,46 @@ def revenue_trend_and_seasonality(wh) -> DataFrame:
     return series.join(index, "calendar_month", "left").select(
         "month_start", "revenue", "trend", "seasonal_index",
         F.try_divide(F.col("revenue").cast("double"), F.col("seasonal_index")).alias("adjusted_revenue"))
+
+
+def revenue_change_drivers(wh) -> DataFrame:
+    """Why each category's revenue changed from one year to the next.
+
+    A product sold in both years adds the units it gained, at the earlier year's average price, to
+    ``volume_effect`` and the rest of its change to ``price_effect``. Products sold in one of the years
+    only, or without units in one of them, add their whole change to ``assortment_effect``. The three
+    add up to ``revenue_change``. Sales without a quantity or an amount tell neither units nor price and
+    are left out. A year has rows only if the year before has sales too.
+    """
+    sales = wh["fact_sales"].where("sale_quantity is not null and sale_total_price is not null")
+    sold = (sales.join(wh["dim_date"].select("date_key", "year"), "date_key")
+            .groupBy("product_key", "year").agg(F.sum("sale_quantity").alias("q"), F.sum("sale_total_price").alias("r")))
+    categories = wh["dim_product_category"].select("category_key", F.col("category_name").alias("product_category"))
+    sold = written(sold.join(wh["dim_product"].select("product_key", "category_key"), "product_key")
+                   .join(categories, "category_key", "left"), "yearly-products")
+    years = sold.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year").withColumnRenamed("year", "sale_year")
+
+    # Each total is one year's own and the next year's earlier one.
+    sides = F.explode(F.array(F.struct(F.col("year").alias("sale_year"), F.lit(True).alias("own")),
+                              F.struct((F.col("year") + 1).alias("sale_year"), F.lit(False).alias("own"))))
+
+    def total(column: str, own: bool):
+        return F.coalesce(F.sum(F.when(F.col("own") == own, F.col(column))), F.lit(0))
+
+    pairs = (sold.select("product_key", "product_category", "q", "r", sides.alias("s")).select("*", "s.*")
+             .groupBy("product_key", "product_category", "sale_year")
+             .agg(total("q", True).alias("q"), total("r", True).alias("r"),
+                  total("q", False).alias("q0"), total("r", False).alias("r0")))
+    change = F.col("r") - F.col("r0")
+    both = (F.col("q") > 0) & (F.col("q0") > 0)
+    price = F.when(both, F.col("r0").cast("double") / F.col("q0"))
+
+    def effect(amount):
+        return F.coalesce(F.sum(amount), F.lit(0.0))
+
+    return pairs.join(F.broadcast(compared), "sale_year").groupBy("sale_year", "product_category").agg(
+        F.sum(change).cast("decimal(21,2)").alias("revenue_change"),
+        effect((F.col("q") - F.col("q0")) * price).alias("volume_effect"),
+        effect(F.col("r").cast("double") - F.col("q") * price).alias("price_effect"),
+        effect(F.when(~both, change.cast("double"))).alias("assortment_effect"))

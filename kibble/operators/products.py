@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from kibble.sources.tables import written
 #: Percent of revenue held by the products ranked before the first one of class B, and of class C.
 CLASS_B, CLASS_C = 80, 95
 
+#: Months to forecast, months that tell how well a product sells, and years that tell the season.
+AHEAD, RECENT, SEASON_YEARS = 3, 12, 3
+
 #: Products of one customer that a task pairs with each other or with as many others.
 BLOCK = 256
 
@@ -90,3 +95,44 @@ def products_bought_together(wh) -> DataFrame:
         F.col("a.product_name").alias("product_a"), F.col("b.product_name").alias("product_b"),
         F.col("a.buyers").alias("customers_a"), F.col("b.buyers").alias("customers_b"),
         F.col("n").alias("customers_both"), lift.alias("lift"))
+
+
+def product_demand_forecast(wh, first_month: datetime.date | None = None) -> DataFrame:
+    """Units of each product expected to sell in ``first_month`` and the two months after it.
+
+    A product's level is its monthly mean over the year before, or since its first sale if that is
+    later. The season is the same for all products: a calendar month's share of all units in up to
+    three whole years, which single products sell too little to tell. With less than a year of sales
+    there is no season. ``actual_quantity`` is what was sold, NULL after the latest month with a sale.
+    By default the last three months with sales are forecast from those before them.
+    """
+    month = F.trunc("full_date", "month").alias("month")
+    sold = written(
+        wh["fact_sales"].select("date_key", "product_key", "sale_quantity")
+        .join(wh["dim_date"].select("date_key", "full_date"), "date_key")
+        .groupBy("product_key", month).agg(F.sum("sale_quantity").alias("units"))
+        .join(wh["dim_product"].select("product_key", "product_name"), "product_key")
+        .groupBy("product_name", "month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")), "monthly-units")
+    first, latest = sold.agg(F.min("month"), F.max("month")).first()
+    start = F.trunc(F.lit(first_month), "month") if first_month else F.add_months(F.lit(latest).cast("date"), 1 - AHEAD)
+    past = sold.where(F.col("month") < start)
+    ago = F.months_between(start, "month")  # 1 for the month before the first forecast
+
+    years = F.least(F.floor(F.months_between(start, F.lit(first).cast("date")) / 12), F.lit(SEASON_YEARS))
+    seasons = (past.where(ago <= 12 * years).groupBy(F.month("month").alias("calendar_month"))
+               .agg(F.sum("units").alias("units")))
+    everything = seasons.agg(F.sum("units").alias("everything"))
+    seasons = seasons.join(F.broadcast(everything)).select(  # one row beside at most twelve
+        "calendar_month", F.when(F.col("everything") > 0, 12 * F.col("units") / F.col("everything")).alias("season"))
+
+    levels = past.groupBy("product_name").agg(
+        F.coalesce(F.sum(F.when(ago <= RECENT, F.col("units"))), F.lit(0)).alias("recent"), F.max(ago).alias("age"))
+    months = F.explode(F.array(*[F.add_months(start, k) for k in range(AHEAD)]))
+    expected = levels.select("product_name", (F.col("recent") / F.least("age", F.lit(RECENT))).alias("level"),
+                             months.alias("month_start")).withColumn("calendar_month", F.month("month_start"))
+    actual = sold.where(F.col("month") >= start).withColumnRenamed("month", "month_start")
+    return (expected.join(F.broadcast(seasons), "calendar_month", "left")
+            .join(actual, ["product_name", "month_start"], "left").select(
+        "product_name", "month_start",
+        F.greatest(F.col("level") * F.coalesce("season", F.lit(1.0)), F.lit(0.0)).alias("forecast_quantity"),
+        F.when(F.col("month_start") <= F.lit(latest), F.coalesce("units", F.lit(0))).alias("actual_quantity")))

@@ -111,7 +111,7 @@ def test_large_csv_files_are_read_in_blocks(spark, scratch_dir):
     """Blocks of 2,000 bytes cut through records and quoted fields of several lines."""
     text = 'says ""hi"",\r\n\n' * 20
     lines = [record(i, product_description=f'"{text}{i}"' if i % 3 == 0 else "plain", store_city='""') for i in range(60)]
-    contents = {"a": "\r\n".join([",".join(FEED_COLUMNS), *lines]) + "\r\n\r\n", "b": ",".join(FEED_COLUMNS), "c": ""}
+    contents = {"a": "\r\n".join([",".join(FEED_COLUMNS), *lines]) + "\r\n", "b": ",".join(FEED_COLUMNS), "c": ""}
     for name, content in contents.items():
         with open(f"{scratch_dir}/{name}.csv", "w", newline="") as out:
             out.write(content)

@@ -54,6 +54,8 @@ CASES = {
     "product_abc_classes": (jobs.product_abc_classes, products_sql.PRODUCT_ABC_CLASSES_SQL),
     "revenue_trend_and_seasonality": (jobs.revenue_trend_and_seasonality,
                                       audits_sql.REVENUE_TREND_AND_SEASONALITY_SQL),
+    "sales_cube": (jobs.sales_cube, audits_sql.SALES_CUBE_SQL),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, audits_sql.REVENUE_CHANGE_DRIVERS_SQL),
 }
 CASES.update({f"report_{n}": (getattr(jobs, f"report_{n}"), sql)
               for n, sql in reports_sql.REPORTS_SQL.items()})
