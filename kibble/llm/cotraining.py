@@ -2,11 +2,12 @@
 
 One classifier reads what a text says and how it is written, the other only what is known about the
 page: its language, source and length. Both start from labelled documents. In each round, each view
-labels the unlabelled documents that it is surest of, and the other view learns from them. In the end
+labels every unlabelled document that it is sure of, and the other view learns from them. In the end
 both are calibrated on labelled documents held back from training, and their evidence is added up.
 
-Fitting uses at most about ``SAMPLE_ROWS`` labelled and as many unlabelled documents, reduced to
-counts inside the tasks; the resulting weights score every document with column expressions.
+A view is a ridge regression, so all that it needs to know about its documents is how often each two of
+their features occur together. These sums are built inside the tasks and have the same size for any
+number of documents: no document is left out of a round, and only sums reach the driver.
 """
 
 from __future__ import annotations
@@ -19,17 +20,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kibble.llm.scratch import stored
 from kibble.llm.text import words
 
-#: Bound on the labelled, and on the unlabelled, documents used for fitting.
-SAMPLE_ROWS = 3000
-BUCKETS = 1024
-ROUNDS = 4
-#: Probability from which a view is sure, and documents of each class that it labels in a round.
-SURE, TAUGHT = 0.95, 200
+#: Bound on the labelled documents that calibrate the views; they are one in ``HELD`` of all labelled ones.
+CALIBRATION_ROWS, HELD = 2000, 5
+BUCKETS = 512
+ROUNDS = 3
+#: Probability from which a view is sure of a label.
+SURE = 0.95
 KEEP_FROM = 0.5
+PENALTY = 1e-4
+#: Tasks that add up what all others found.
+ADDERS = 8
 #: Buckets of the page view: language, source, and length in powers of two.
 LANGUAGES, SOURCES, LENGTHS = 32, 256, 40
+VIEWS = {"words": BUCKETS, "page": LANGUAGES + SOURCES + LENGTHS}
 
 
 def text_buckets(text: Column) -> Column:
@@ -62,124 +68,169 @@ class View:
         """Calibrated log odds."""
         return self.slope * (shares @ self.weights[:-1] + self.weights[-1]) + self.shift
 
-    def column(self, buckets: Column) -> Column:
-        """The same log odds as a column."""
-        table = F.array(*[F.lit(float(w)) for w in self.weights[:-1]])
-        total = F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.get(table, b))
-        mean = total / F.greatest(F.size(buckets), F.lit(1))
-        return self.slope * (mean + float(self.weights[-1])) + self.shift
-
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(shares: np.ndarray, good: np.ndarray, penalty: float = 1e-3) -> View:
-    """Logistic regression by accelerated gradient steps."""
+def together(shares: np.ndarray) -> np.ndarray:
+    """Sums of products of each two features; the last feature is 1, so the last row has plain sums."""
+    rows = np.hstack([shares, np.ones((len(shares), 1))])
+    return rows.T @ rows
+
+
+def fit(good: np.ndarray, bad: np.ndarray) -> View:
+    """Ridge regression from the sums of good and of bad documents."""
+    sums, difference = good + bad, good[-1] - bad[-1]
+    count = sums[-1, -1]
     # The floor keeps rare buckets, which are mostly noise, from weighing as much as common ones.
-    scale = np.sqrt((shares**2).mean(axis=0)) + 0.03
-    x = np.hstack([shares / scale, np.ones((len(shares), 1))])
-    step = 4 / (np.linalg.norm(x, 2)**2 / len(x) + penalty)
-    weights, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
-    for k in range(300):
-        slope = x.T @ (_sigmoid(x @ ahead) - good) / len(x) + penalty * ahead
-        moved = ahead - step * slope
-        ahead = moved + k / (k + 3) * (moved - weights)
-        weights = moved
-    return View(np.append(weights[:-1] / scale, weights[-1]))
+    scale = np.append(np.sqrt(np.diag(sums)[:-1] / count) + 0.03, 1.0)
+    inner = sums / count / np.outer(scale, scale) + PENALTY * np.eye(len(scale))
+    return View(np.linalg.solve(inner, difference / count / scale) / scale)
 
 
 def calibrate(view: View, shares: np.ndarray, good: np.ndarray) -> View:
-    """Scale a view's log odds to match held-back labels."""
-    odds = view.evidence(shares)[:, None]
-    fitted = fit(odds / 10, good, penalty=1e-2)
-    return View(view.weights, fitted.weights[0] / 10, fitted.weights[1])
+    """Fit the slope and shift of a view's log odds to held-back labels, by Newton's method."""
+    x = np.column_stack([shares @ view.weights[:-1] + view.weights[-1], np.ones(len(good))])
+    line = np.zeros(2)
+    for _ in range(30):
+        chance = _sigmoid(x @ line)
+        slope = x.T @ (chance - good) + 0.1 * line
+        line = line - np.linalg.solve((x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(2), slope)
+    return View(view.weights, *map(float, line))
 
 
-def co_train(text: np.ndarray, page: np.ndarray, good: np.ndarray) -> tuple[View, View, float]:
-    """Both views and the log odds of good documents overall.
+def _shares(buckets: pa.ListArray, size: int) -> np.ndarray:
+    """Per row, the share of each of ``size`` buckets."""
+    counts = np.diff(buckets.offsets.to_numpy())
+    at = np.repeat(np.arange(len(counts)), counts) * size + buckets.flatten().to_numpy()
+    return np.bincount(at, minlength=len(counts) * size).reshape(-1, size) / np.maximum(counts, 1)[:, None]
 
-    ``good`` is 1, 0 or NaN for unlabelled rows. Every fifth labelled row is held back.
-    """
-    known = np.flatnonzero(~np.isnan(good))
-    held, train = known[::5], np.setdiff1d(known, known[::5])
-    free = np.flatnonzero(np.isnan(good))
-    taught = [good.copy(), good.copy()]  # what the text view and the page view learn from
-    inputs = [text, page]
-    for _ in range(ROUNDS):
-        views = []
-        for x, y in zip(inputs, taught, strict=True):
-            rows = np.concatenate([train, free[~np.isnan(y[free])]])
-            views.append(calibrate(fit(x[rows], y[rows]), x[held], good[held]))
-        for teacher, pupil in ((0, 1), (1, 0)):
-            sure = _sigmoid(views[teacher].evidence(inputs[teacher][free]))
-            for label, chance in ((1.0, sure), (0.0, 1 - sure)):
-                best = np.argsort(-chance, kind="stable")
-                best = best[(chance[best] >= SURE) & np.isnan(taught[pupil][free[best]])][:TAUGHT]
-                taught[pupil][free[best]] = label
-    share = (good[known].sum() + 1) / (len(known) + 2)
-    return views[0], views[1], float(np.log(share / (1 - share)))
-
-
-def _shares(rows: DataFrame, size: int, column: str) -> DataFrame:
-    """``column`` replaced by the share of each of ``size`` buckets."""
-    place = rows.columns.index(column)
+
+def _matrix(column: pa.Array, size: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, size).astype(float)
+
+
+def _features(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``blank``, and both views' shares as 32-bit floats."""
+    raw = docs.select("doc_id", text_buckets(F.coalesce("text", F.lit(""))).alias("words"),
+                      page_buckets(F.col("lang"), F.col("source"), F.col("n_chars")).alias("page"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = [np.bincount(np.asarray(b, np.int64), minlength=size) / max(1, len(b))
-                      for b in batch.column(place).to_pylist()]
-            yield batch.set_column(place, column, pa.array(shares, pa.list_(pa.float64())))
+            for at in range(0, batch.num_rows, 1024):  # bounds what one step holds
+                part = batch.slice(at, 1024)
+                views = [pa.array([row.tobytes() for row in _shares(part[view], size).astype(np.float32)], pa.binary())
+                         for view, size in VIEWS.items()]
+                blank = pa.array(np.diff(part["words"].offsets.to_numpy()) == 0)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], blank, *views], ["doc_id", "blank", *VIEWS])
+
+    return raw.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, blank boolean, "
+                               "words binary, page binary")
+
+
+def class_sums(features: DataFrame, teachers: dict[str, View] | None = None) -> dict[tuple[str, int], np.ndarray]:
+    """``together`` of each view's good (1) and bad (0) documents.
+
+    Without ``teachers`` these are the rows by their label ``good``. With them, a view gets every row
+    that the other view is sure of.
+    """
+    keys = [(view, label) for view in VIEWS for label in (1, 0)]
+
+    def empty() -> dict[tuple[str, int], np.ndarray]:
+        return {(view, label): np.zeros((VIEWS[view] + 1,) * 2) for view, label in keys}
+
+    def packed(sums: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys]), pa.array([k[1] for k in keys], pa.int32()),
+                                           pa.array([sums[k].tobytes() for k in keys])], ["view", "label", "sums"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = empty()
+        for batch in batches:
+            shares = {view: _matrix(batch[view], size) for view, size in VIEWS.items()}
+            for pupil, other in (("words", "page"), ("page", "words")):
+                if teachers is None:
+                    good = batch["good"].to_numpy(zero_copy_only=False)
+                else:
+                    good = _sigmoid(teachers[other].evidence(shares[other]))
+                for label, chosen in ((1, good >= SURE), (0, good <= 1 - SURE)):
+                    sums[pupil, label] += together(shares[pupil][chosen])
+        yield packed(sums)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = empty()
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = row["view"], row["label"]
+                sums[key] += np.frombuffer(row["sums"]).reshape(sums[key].shape)
+        yield packed(sums)
 
-    kinds = [f"{c} array<double>" if c == column else f"{c} {t}" for c, t in rows.dtypes]
-    return rows.mapInArrow(run, ", ".join(kinds))
+    schema = "view string, label int, sums binary"
+    total = empty()
+    for row in features.mapInArrow(build, schema).repartition(ADDERS).mapInArrow(add, schema).toLocalIterator():
+        key = row["view"], row["label"]
+        total[key] += np.frombuffer(bytes(row["sums"])).reshape(total[key].shape)
+    return total
 
 
-def _sampled(rows: DataFrame, total: int) -> DataFrame:
-    """About ``SAMPLE_ROWS`` of ``total`` rows, the same in every run."""
-    share = min(1.0, SAMPLE_ROWS / max(1, total))
-    return rows.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+def co_train(features: DataFrame) -> tuple[dict[str, View], float] | None:
+    """Both views and the log odds of good documents overall; None without labels of both kinds.
+
+    ``features`` has ``good`` (1, 0, or NULL for unlabelled rows) besides the columns of ``_features``.
+    """
+    known, free = features.where("good is not null"), features.where("good is null")
+    order = F.xxhash64(F.lit(3), "doc_id")
+    for held in (F.pmod(order, F.lit(HELD)) == 0, F.lit(True)):  # too few labels to hold some back: use all twice
+        rows = known.where(held).orderBy(order, "good").limit(CALIBRATION_ROWS).select("good", *VIEWS).toArrow().combine_chunks()
+        good = rows["good"].to_numpy()
+        if {0.0, 1.0} <= set(good):
+            break
+    else:
+        return None
+    shares = {view: _matrix(rows[view], size) for view, size in VIEWS.items()}
+    labelled = class_sums(known.where(~held))
+    if any(labelled["words", label][-1, -1] == 0 for label in (1, 0)):
+        labelled = class_sums(known)
+
+    def learned(sums: dict[tuple[str, int], np.ndarray]) -> dict[str, View]:
+        return {v: calibrate(fit(sums[v, 1], sums[v, 0]), shares[v], good) for v in VIEWS}
+
+    views = learned(labelled)
+    for _ in range(ROUNDS):
+        taught = class_sums(free, views)
+        # Taught documents count in full up to the number of labelled ones of their class, then less each.
+        views = learned({k: own + taught[k] * min(1.0, own[-1, -1] / max(1.0, taught[k][-1, -1]))
+                         for k, own in labelled.items()})
+    n_good, n_bad = (labelled["words", label][-1, -1] for label in (1, 0))
+    return views, float(np.log((n_good + 1) / (n_bad + 1)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``text_score``, ``page_score``, ``quality`` (probabilities) and ``kept``.
 
     ``docs`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has ``doc_id``
-    and ``quality`` (1 good, 0 bad). Every row of ``docs`` is scored. NULL and blank texts have no
-    content to judge and aren't kept. Without labels of both kinds all other documents are kept.
+    and ``quality`` (1 good, 0 bad; of several labels the worst counts). Every row of ``docs`` is scored,
+    rows with equal or NULL ids each by themselves. NULL and blank texts have no content to judge and
+    aren't kept. Without labels of both kinds all other documents are kept.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    views = docs.select("doc_id", text_buckets(text).alias("words"),
-                        page_buckets(F.col("lang"), F.col("source"), F.col("n_chars")).alias("page"))
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("good"))
-    ids = docs.select("doc_id").where("doc_id is not null")
-    n_docs, n_labels = ids.count(), known.count()
-    # Ids are drawn before texts are read: the drawn ones are few enough to go to every task.
-    drawn = _sampled(known, n_labels).unionByName(
-        _sampled(ids.distinct().join(known, "doc_id", "left_anti"), n_docs - n_labels).withColumn(
-            "good", F.lit(None).cast("double")))
-    sample = views.join(F.broadcast(drawn), "doc_id")
-    page_size = LANGUAGES + SOURCES + LENGTHS
-    rows = _shares(_shares(sample, BUCKETS, "words"), page_size, "page").toArrow().sort_by("doc_id")
-    good = rows["good"].to_numpy().astype(float)
-    blank = F.size("words") == 0
-    if not (np.any(good == 1) and np.any(good == 0)):
-        even = F.lit(0.5)
-        return views.select("doc_id", even.alias("text_score"), even.alias("page_score"), even.alias("quality"),
-                            (~blank).alias("kept"))
-
-    def matrix(column: str, size: int) -> np.ndarray:
-        return rows[column].combine_chunks().flatten().to_numpy().reshape(-1, size)
-
-    by_text, by_page, prior = co_train(matrix("words", BUCKETS), matrix("page", page_size), good)
-    odds = views.select("doc_id", blank.alias("blank"), by_text.column(F.col("words")).alias("t"),
-                        by_page.column(F.col("page")).alias("p"))
-
-    def chance(x: Column) -> Column:
-        return 1 / (1 + F.exp(-x))
-
-    # Each view's log odds hold the overall odds, which must count once.
-    return odds.select("doc_id", "blank", chance(F.col("t")).alias("text_score"), chance(F.col("p")).alias(
-        "page_score"), chance(F.col("t") + F.col("p") - prior).alias("quality")).select(
-        "doc_id", "text_score", "page_score", "quality", (~F.col("blank") & (F.col("quality") >= KEEP_FROM)).alias("kept"))
+    features = stored(_features(docs).join(known, "doc_id", "left"), "quality-features")
+    trained = co_train(features)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = [np.zeros(batch.num_rows)] * 2
+            prior = 0.0
+            if trained:
+                views, prior = trained
+                odds = [views[view].evidence(_matrix(batch[view], size)) for view, size in VIEWS.items()]
+            # Each view's log odds hold the overall odds, which must count once.
+            quality = _sigmoid(odds[0] + odds[1] - prior)
+            kept = ~batch["blank"].to_numpy(zero_copy_only=False) & (quality >= KEEP_FROM)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *map(pa.array, (_sigmoid(odds[0]), _sigmoid(odds[1]), quality, kept))],
+                ["doc_id", "text_score", "page_score", "quality", "kept"])
+
+    return features.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_score double, "
+                                    "page_score double, quality double, kept boolean")

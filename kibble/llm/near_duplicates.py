@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kibble.llm.components import connected_components
 from kibble.llm.scratch import stored
 from kibble.llm.text import free_names
+from kibble.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 75
@@ -178,7 +178,7 @@ def _grouped_keys(keyed: DataFrame, links: DataFrame | None) -> DataFrame:
     """``key``, ``node`` and ``component`` where nodes of several groups share a key."""
     rows = keyed.withColumn("component", F.col("node"))
     if links is not None:
-        rows = keyed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rows = keyed.join(connected_components(links, keep=stored), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_keys = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return stored(rows.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
 
@@ -256,7 +256,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         open_keys = _grouped_keys(open_keys.select("key", "node"), links)
     rest = _rare_shingles(sets, open_keys.select("node", "component").distinct())
     pairs = stored(_cross_pairs(stored(rest, "rare-shingles")), "pairs")
-    found = connected_components(links.unionByName(_confirmed(pairs, sets)))
+    found = connected_components(links.unionByName(_confirmed(pairs, sets)), keep=stored)
 
     members = signed.drop("keys").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = members.where("node is not null").groupBy("component").agg(F.min("id").alias("component_id"))

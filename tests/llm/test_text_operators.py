@@ -199,6 +199,32 @@ def test_classifier_is_right_on_documents_without_labels(spark):
     assert cotraining.score_quality(docs, labels.limit(0)).where("kept").count() == 400
 
 
+def test_classifier_sums_cover_every_document(spark):
+    """Sums of products over all rows equal a plain product of matrices, whoever gives the labels."""
+    draw = np.random.default_rng(3)
+    words, page = (draw.random((90, size)).astype(np.float32) for size in cotraining.VIEWS.values())
+    good = [None if i % 3 == 0 else float(i % 3 == 1) for i in range(90)]
+    rows = spark.createDataFrame([(g, bytearray(w.tobytes()), bytearray(p.tobytes())) for g, w, p in zip(good, words, page)],
+                                 "good double, words binary, page binary").repartition(5)
+    found = cotraining.class_sums(rows.where("good is not null"))
+    assert np.allclose(found["words", 1], cotraining.together(words[1::3].astype(float)))
+    assert np.allclose(found["page", 0], cotraining.together(page[2::3].astype(float)))
+    sure, unsure = (cotraining.View(np.append(np.zeros(size), odds)) for size, odds in ((cotraining.BUCKETS, 9.0), (page.shape[1], 1.0)))
+    taught = cotraining.class_sums(rows, {"words": sure, "page": unsure})
+    assert np.allclose(taught["page", 1], cotraining.together(page.astype(float))) and not taught["words", 1].any()
+
+
+def test_classifier_takes_odd_rows(spark):
+    kinds = "doc_id long, text string, lang string, source string, n_chars long, good int"
+    docs = spark.createDataFrame([(None, None, None, None, None, 1), (1, "", "en", "s", 0, 1), (1, "fine words here", None, "s", 3, 2),
+                                  (2, "x " * 30_000, "en", None, -5, 3)], kinds)
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (None, 0), (3, 7)], "doc_id long, quality int")
+    found = cotraining.score_quality(docs, labels).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["1", "1", "2", "None"] and all(0 <= r.quality <= 1 for r in found)
+    assert sum(r.kept for r in found) <= 2
+    assert cotraining.score_quality(docs.limit(0), labels).count() == 0
+
+
 def test_empty_tables_give_empty_results(spark, docs, scratch_dir):
     none = docs.limit(0)
     assert quality_rules.keep_good(none).count() == mixing.mix(none).count() == 0
