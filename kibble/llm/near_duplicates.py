@@ -224,12 +224,19 @@ def _cross_pairs(keyed: DataFrame) -> DataFrame:
         "key", F.col("component").alias("low"), F.col("node").alias("a"), F.col("size").alias("m"), rest.alias("i"))
     large = keyed.select(
         "key", F.col("component").alias("high"), F.col("node").alias("b"), F.col("size").alias("n"), rest.alias("j"))
-    enough = F.least("i", "j") * (100 + PERCENT) >= PERCENT * (F.col("m") + F.col("n"))
-    # Two groups can only be linked here if the smallest sets and the longest rests of both would be.
-    met = small.groupBy("key", "low").agg(F.min("m").alias("m"), F.max("i").alias("i")).join(
-        large.groupBy("key", "high").agg(F.min("n").alias("n"), F.max("j").alias("j")), "key").where(
-        (F.col("low") != F.col("high")) & enough).select("key", "low", "high")
-    return met.join(small, ["key", "low"]).join(large, ["key", "high"]).where((F.col("m") <= F.col("n")) & enough).select(
+
+    def enough(i: str, j: str, m: str, n: str) -> Column:
+        return F.least(i, j) * (100 + PERCENT) >= PERCENT * (F.col(m) + F.col(n))
+
+    # Two groups can only be linked here if the smallest sets and the longest rests of both would be, and
+    # a set only with a group that could hold its partner.
+    lows = small.groupBy("key", "low").agg(F.min("m").alias("least_m"), F.max("i").alias("most_i"))
+    highs = large.groupBy("key", "high").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.max("j").alias("most_j"))
+    met = lows.join(highs, "key").where(
+        (F.col("low") != F.col("high")) & (F.col("least_m") <= F.col("most_n")) & enough("most_i", "most_j", "least_m", "least_n"))
+    partly = met.join(small, ["key", "low"]).where(
+        (F.col("m") <= F.col("most_n")) & enough("i", "most_j", "m", "least_n") & enough("i", "most_j", "m", "m"))
+    return partly.join(large, ["key", "high"]).where((F.col("m") <= F.col("n")) & enough("i", "j", "m", "n")).select(
         "a", "b").distinct()
 
 
