@@ -86,9 +86,14 @@ def signatures(word: Column) -> Column:
 
 
 def near_words(counts: DataFrame) -> DataFrame:
-    """Every pair of near words in both directions: ``word``, ``near`` and how often that occurs, ``near_n``."""
+    """Every pair of near words in both directions: ``word``, ``near`` and how often that occurs, ``near_n``.
+
+    Spark takes the signatures for as small as the stored words they come from, so it is told to sort and
+    merge them: broadcast, they would all pass through the driver.
+    """
     signed = counts.select("word", "n", F.explode(signatures(F.col("word"))).alias("signature"))
-    pairs = signed.toDF("a", "a_n", "signature").join(signed.toDF("b", "b_n", "signature"), "signature").where(
+    pairs = signed.toDF("a", "a_n", "signature").join(
+        signed.toDF("b", "b_n", "signature").hint("merge"), "signature").where(
         (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
                    F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))
@@ -103,7 +108,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     """
     roots = stored(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         step = stored(roots.join(onward, "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
         if step.where("moved").isEmpty():
@@ -126,5 +131,5 @@ def spelling_variants(docs: DataFrame, text: str = "text") -> DataFrame:
     words = stored(counts.join(best, "word", "left").select(
         "word", F.when(chosen, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(chosen, -F.col("best.less")).alias("form_n")), "near-words")
-    return words.join(_last_forms(words.where("form is not null")), "word", "left").select(
+    return words.join(_last_forms(words.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from kibble.llm.spelling import pieces, spelling_variants
+from kibble.llm.spelling import near_words, pieces, spelling_variants
 
 
 def edits_one(a, b):
@@ -47,3 +47,11 @@ def test_long_texts_are_cut_between_words():
     parts = list(pieces(text))
     assert "".join(parts) == text and len(parts) > 2 and all(part[-1] in " ," for part in parts[:-1] + [text])
     assert list(pieces("")) == [""]
+
+
+def test_signatures_of_stored_words_are_not_broadcast(spark, scratch_dir, capsys):
+    spark.createDataFrame([("barks", 9), ("bark", 3)], "word string, n bigint").write.parquet(f"{scratch_dir}/words")
+    near = near_words(spark.read.parquet(f"{scratch_dir}/words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.collect()} == {("barks", "bark", 3), ("bark", "barks", 9)}
