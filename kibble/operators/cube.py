@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kibble.schema import MONEY_SUM
+from kibble.sources.tables import written
 
 ATTRIBUTES = ["sale_year", "product_category", "customer_country", "store_country"]
+#: Rows that one task multiplies by the 16 subsets; their groups fit in its memory.
+TASK_ROWS = 1 << 16
 
 
 def sales_cube(wh) -> DataFrame:
@@ -18,7 +23,8 @@ def sales_cube(wh) -> DataFrame:
     emails; a sale whose customer isn't known counts for none.
 
     Sales are summed by customer before they meet the customer table and once more by email before
-    they are multiplied by 16, so neither step handles single sales.
+    they are multiplied by 16, so neither step handles single sales. All rows of an email meet in one
+    task first, which then counts the email once per group by itself: the 16-fold rows are never shuffled.
     """
     countries = wh["dim_country"].select("country_key", "country_name")
     products = (wh["dim_product"].select("product_key", "category_key")
@@ -35,11 +41,17 @@ def sales_cube(wh) -> DataFrame:
               .groupBy("sale_year", "product_category", "store_country", "customer_key")
               .agg(F.sum("sale_total_price").alias("revenue"), F.sum("sale_quantity").alias("quantity"),
                    F.count("*").alias("sales")))
-    by_email = by_key.join(customers, "customer_key", "left").groupBy(*ATTRIBUTES, "customer_email").agg(
-        *[F.sum(c).alias(c) for c in ("revenue", "quantity", "sales")])
-    grouped_by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in ATTRIBUTES])
-    return by_email.cube(*ATTRIBUTES).agg(
-        grouped_by.alias("grouped_by"), F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"),
-        F.sum("quantity").alias("total_quantity"), F.sum("sales").alias("number_of_sales"),
-        F.count_distinct("customer_email").alias("number_of_customers")).where("number_of_sales > 0").select(
-        "grouped_by", *ATTRIBUTES, "total_revenue", "total_quantity", "number_of_sales", "number_of_customers")
+    totals = ["revenue", "quantity", "sales"]
+    by_email = written(by_key.join(customers, "customer_key", "left").groupBy(*ATTRIBUTES, "customer_email").agg(
+        *[F.sum(c).alias(c) for c in totals]), "sales-cube")
+    subsets = [F.struct(F.lit(",".join(c for c, kept in zip(ATTRIBUTES, keep, strict=True) if kept)).alias("grouped_by"),
+                        *[F.when(F.lit(kept), F.col(c)).alias(c) for c, kept in zip(ATTRIBUTES, keep, strict=True)])
+               for keep in product([True, False], repeat=len(ATTRIBUTES))]
+    groups = ["grouped_by", *ATTRIBUTES]
+    by_group_and_email = (by_email.repartition(by_email.count() // TASK_ROWS + 1, "customer_email")
+                          .select(F.explode(F.array(*subsets)).alias("x"), "customer_email", *totals)
+                          .select("x.*", "customer_email", *totals)
+                          .groupBy(*groups, "customer_email").agg(*[F.sum(c).alias(c) for c in totals]))
+    return by_group_and_email.groupBy(*groups).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"), F.sum("quantity").alias("total_quantity"),
+        F.sum("sales").alias("number_of_sales"), F.count("customer_email").alias("number_of_customers"))
