@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kibble.functions.blanks import folded
 from kibble.functions.parsing import parse_date_mdy
 from kibble.operators.components import connected_components
+from kibble.operators.skew import balanced_join
 from kibble.sources.tables import written
 
 #: What an inactive customer's rows lose altogether.
@@ -46,6 +47,8 @@ def anonymized(staging: DataFrame, cutoff: datetime.date, secret: str) -> DataFr
     customer lose the ``PERSONAL`` columns, and their email becomes a pseudonym: the same for equal
     emails, and only to be computed by who knows ``secret``. Customers without any dated sale, rows
     without an email and all other columns stay as they are.
+
+    A customer with a large share of the rows is spread over many tasks, and so are rows without an email.
     """
     # An email of spaces is not empty, so it is a customer's too.
     customer = F.when(F.col("customer_email") != "", F.coalesce(folded("customer_email"), F.lit("")))
@@ -56,5 +59,7 @@ def anonymized(staging: DataFrame, cutoff: datetime.date, secret: str) -> DataFr
     pseudonym = F.concat(F.lit("anonymous-"), F.sha2(F.concat(F.lit(secret), "customer_email"), 256))
     changed = {c: F.when(~gone, F.col(c)) for c in PERSONAL}
     changed["customer_email"] = F.when(gone, pseudonym).otherwise(F.col("customer_email"))
-    marked = staging.withColumn("_customer", customer).join(inactive, "_customer", "left")
+    # Folded emails hold no capitals, so a key of this form is nobody's.
+    nobody = F.concat(F.lit("N"), "staging_id")
+    marked = balanced_join(staging.withColumn("_customer", F.coalesce(customer, nobody)), inactive, ["_customer"], "left")
     return marked.select(*[changed[c].alias(c) if c in changed else c for c in staging.columns])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from kibble import jobs
-from kibble.operators import products
-from kibble.operators.identities import PERSONAL, customer_identities
+from kibble.operators import cube, products, skew
+from kibble.operators.identities import PERSONAL, anonymized, customer_identities
 from kibble.plans.anonymize import anonymize_inactive
 from kibble.schema import FEED_COLUMNS, STAGING_SCHEMA
 from kibble.sources.feed import delivery_audit, load_feed
@@ -135,3 +135,32 @@ def test_forecast_beats_last_years_months(spark):
         F.sum((F.col("forecast_quantity") - F.col("actual_quantity"))**2),
         F.sum((F.coalesce("before", F.lit(0)) - F.col("actual_quantity"))**2)).first()
     assert 0 < ours < theirs
+
+
+def test_cube_shuffles_no_rows_multiplied_by_its_subsets(spark, capsys, monkeypatch):
+    monkeypatch.setattr(cube, "TASK_ROWS", 10)
+    jobs.sales_cube(spark, str(data_root() / "sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert plan[:plan.index("Generate explode")].count("Exchange") == 1  # the groups' totals only
+
+
+def test_rows_of_one_customer_are_joined_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew.hot_keys, "__defaults__", (skew.DEFAULT_SHARE, 10))
+    monkeypatch.setattr(skew.balanced_join, "__defaults__", ("inner", None, 16, skew.DEFAULT_SHARE, 10))
+    rows = spark.range(400).select(  # made-up customers: one with half of the rows, and rows without an email
+        F.col("id").alias("staging_id"), *[F.lit("x").alias(c) for c in PERSONAL],
+        F.when(F.col("id") < 200, "Big@a.test").when(F.col("id") >= 300, "b@a.test").alias("customer_email"),
+        F.when(F.col("id") < 300, "1/2/2020").otherwise("1/2/2026").alias("sale_date_text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = (anonymized(rows, datetime.date(2025, 1, 1), "secret")
+               .withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(got) == 400
+    assert {r.staging_id for r in got if r.customer_first_name is None} == set(range(200))
+    for part in (range(200), range(200, 300)):
+        assert len({r.task for r in got if r.staging_id in part}) > 3
