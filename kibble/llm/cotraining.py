@@ -100,19 +100,33 @@ def calibrate(view: View, shares: np.ndarray, good: np.ndarray) -> View:
     return View(view.weights, *map(float, line))
 
 
-def _shares(buckets: pa.ListArray, size: int) -> np.ndarray:
-    """Per row, the share of each of ``size`` buckets."""
-    counts = np.diff(buckets.offsets.to_numpy())
-    at = np.repeat(np.arange(len(counts)), counts) * size + buckets.flatten().to_numpy()
-    return np.bincount(at, minlength=len(counts) * size).reshape(-1, size) / np.maximum(counts, 1)[:, None]
+def packed_shares(buckets: pa.ListArray, size: int) -> pa.Array:
+    """Per row, the share of each of ``size`` buckets, in a short form that ``shares_of`` reads.
+
+    These rows are shuffled and stored. Counts of one or two bytes tell the same as shares and take less
+    room; only where a bucket occurs more often do the shares stand themselves, as 32-bit floats.
+    """
+    lengths = np.diff(buckets.offsets.to_numpy())
+    at = np.repeat(np.arange(len(lengths)), lengths) * size + buckets.flatten().to_numpy()
+    rows = []
+    for counts in np.bincount(at, minlength=len(lengths) * size).reshape(-1, size):
+        short = np.min_scalar_type(counts.max())
+        rows.append((counts.astype(short) if short.itemsize <= 2 else (counts / counts.sum()).astype(np.float32)).tobytes())
+    return pa.array(rows, pa.binary())
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, size).astype(float)
+def shares_of(packed: pa.Array, size: int) -> np.ndarray:
+    """Per row, the share of each bucket: from counts of one or two bytes, or as 32-bit floats."""
+    kinds = {1: np.uint8, 2: np.uint16, 4: np.float32}
+    rows = [np.frombuffer(row, kinds[len(row) // size]) for row in packed.to_pylist()]
+    shares = np.array(rows, float).reshape(-1, size)
+    counted = np.array([row.dtype != np.float32 for row in rows], bool)
+    shares /= np.where(counted, np.maximum(shares.sum(axis=1), 1), 1)[:, None]
+    return shares.astype(np.float32).astype(float)
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``blank``, and both views' shares as 32-bit floats."""
+    """``doc_id``, ``blank``, and both views' shares in their short form."""
     raw = docs.select("doc_id", text_buckets(F.coalesce("text", F.lit(""))).alias("words"),
                       page_buckets(F.col("lang"), F.col("source"), F.col("n_chars")).alias("page"))
 
@@ -120,8 +134,7 @@ def _features(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):  # bounds what one step holds
                 part = batch.slice(at, 1024)
-                views = [pa.array([row.tobytes() for row in _shares(part[view], size).astype(np.float32)], pa.binary())
-                         for view, size in VIEWS.items()]
+                views = [packed_shares(part[view], size) for view, size in VIEWS.items()]
                 blank = pa.array(np.diff(part["words"].offsets.to_numpy()) == 0)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], blank, *views], ["doc_id", "blank", *VIEWS])
 
@@ -147,7 +160,7 @@ def class_sums(features: DataFrame, teachers: dict[str, View] | None = None) ->
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = empty()
         for batch in batches:
-            shares = {view: _matrix(batch[view], size) for view, size in VIEWS.items()}
+            shares = {view: shares_of(batch[view], size) for view, size in VIEWS.items()}
             for pupil, other in (("words", "page"), ("page", "words")):
                 if teachers is None:
                     good = batch["good"].to_numpy(zero_copy_only=False)
@@ -187,7 +200,7 @@ def co_train(features: DataFrame) -> tuple[dict[str, View], float] | None:
             break
     else:
         return None
-    shares = {view: _matrix(rows[view], size) for view, size in VIEWS.items()}
+    shares = {view: shares_of(rows[view], size) for view, size in VIEWS.items()}
     labelled = class_sums(known.where(~held))
     if any(labelled["words", label][-1, -1] == 0 for label in (1, 0)):
         labelled = class_sums(known)
@@ -224,7 +237,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             prior = 0.0
             if trained:
                 views, prior = trained
-                odds = [views[view].evidence(_matrix(batch[view], size)) for view, size in VIEWS.items()]
+                odds = [views[view].evidence(shares_of(batch[view], size)) for view, size in VIEWS.items()]
             # Each view's log odds hold the overall odds, which must count once.
             quality = _sigmoid(odds[0] + odds[1] - prior)
             kept = ~batch["blank"].to_numpy(zero_copy_only=False) & (quality >= KEEP_FROM)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,16 @@ def test_classifier_sums_cover_every_document(spark):
     assert np.allclose(taught["page", 1], cotraining.together(page.astype(float))) and not taught["words", 1].any()
 
 
+def test_classifier_stores_shares_in_few_bytes():
+    """Most texts take a byte a bucket; shares are the same however often a bucket occurs."""
+    size = cotraining.BUCKETS
+    rows = [[], [3, 3, 7], [5] * 300 + [6] * 100, [0] * 70_000 + [511]]
+    packed = cotraining.packed_shares(pa.array(rows, pa.list_(pa.int32())), size)
+    assert [len(row) for row in packed.to_pylist()] == [size, size, 2 * size, 4 * size]
+    expected = np.array([np.bincount(row, minlength=size) / max(1, len(row)) for row in (np.array(r, int) for r in rows)])
+    assert (cotraining.shares_of(packed, size) == expected.astype(np.float32)).all()
+
+
 def test_classifier_takes_odd_rows(spark):
     kinds = "doc_id long, text string, lang string, source string, n_chars long, good int"
     docs = spark.createDataFrame([(None, None, None, None, None, 1), (1, "", "en", "s", 0, 1), (1, "fine words here", None, "s", 3, 2),
