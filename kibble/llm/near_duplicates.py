@@ -201,14 +201,19 @@ def _leader_pairs(keyed: DataFrame, seed: int) -> DataFrame:
 def _rare_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """The rarest shingles of each of ``nodes`` as ``key``, with the set's ``size`` and the ``place`` in it.
 
-    A set's order is from rare to frequent among these nodes. Shingles of one node only are left out
-    once they have taken their place.
+    A set's order is from rare to frequent among these nodes. Shingles that occur in the same nodes, as
+    those of a shared passage do, follow each other and would pair the same nodes again, so only the first
+    of them is kept. Shingles of one node only come before all others and are left out.
     """
-    elements = sets.join(nodes, "node").select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
-    often = elements.groupBy("key").agg(F.count("*").alias("often"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "key"))
-    return elements.join(often, "key").withColumn("place", place).where(
-        (F.col("often") > 1) & (F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1)).drop("often")
+    elements = sets.join(nodes.select("node"), "node").select("node", F.explode("shingles").alias("key"))
+    often = elements.groupBy("key").agg(F.count("*").alias("often"), F.bit_xor(F.xxhash64("node")).alias("where")).where("often > 1")
+    firsts = often.groupBy("often", "where").agg(F.min("key").alias("key"), F.count("*").alias("length"))
+    sizes = sets.select("node", F.size("shingles").alias("size")).join(nodes, "node")
+    # Counted from the end: the shingles that are as frequent or more so.
+    rest = F.sum("length").over(Window.partitionBy("node").orderBy(F.desc("often"), F.desc("where")))
+    return elements.join(firsts, "key").withColumn("rest", rest).join(sizes, "node").withColumn(
+        "place", F.col("size") - F.col("rest") + 1).where(
+        F.col("place") <= F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1).select("node", "component", "size", "key", "place")
 
 
 def _cross_pairs(keyed: DataFrame) -> DataFrame:
@@ -246,13 +251,14 @@ def _grouped(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     signed = stored(rows.mapInArrow(
         _sign, f"id {rows.schema['id'].dataType.simpleString()}, copy bigint, node binary, n_shingles bigint, keys array<bigint>"),
         "signatures")
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("id", "copy")).alias("first"), F.first("keys").alias("keys"))
-    keys = nodes.select("first.*", "node", F.explode("keys").alias("key"))
-    # Most keys occur once. Counting them by a short tag keeps this pass small.
-    tag = F.xxhash64("node")
-    shared = keys.groupBy("key").agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where("low < high")
-    keyed = stored(keys.join(shared.select("key"), "key", "left_semi"), "shared-keys")
+    worded = signed.where("node is not null")
+    # Most keys occur once. Until they are gone, each has only a short tag of its node with it, and they are
+    # shuffled once. Nodes with one tag get each other's keys too, which adds comparisons but no links.
+    tag = F.xxhash64("node").alias("tag")
+    keys = worded.groupBy("node").agg(F.first("keys").alias("keys")).select(tag, F.explode("keys").alias("key"))
+    shared = keys.withColumn("nodes", F.count("*").over(Window.partitionBy("key"))).where("nodes > 1").drop("nodes")
+    firsts = worded.groupBy("node").agg(F.min(F.struct("id", "copy")).alias("first")).select("first.*", "node", tag)
+    keyed = stored(shared.join(firsts, "tag").drop("tag"), "shared-keys")
     wanted = stored(keyed.select("id", "copy", "node").distinct(), "shared-nodes")
     sets = stored(_shingle_sets(docs, doc_id, text, wanted), "shingles")
 

@@ -112,6 +112,15 @@ def test_groups_equal_a_comparison_of_all_documents(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()} == dict(enumerate(group))
 
 
+def test_a_shared_passage_pairs_its_documents_once(spark):
+    """All shingles of a passage stand in the same sets, so one of them is enough to find these."""
+    own = {"a": range(1000, 1010), "b": range(2000, 2020), "c": range(3000, 3005)}
+    sets = spark.createDataFrame([(node, [*range(100), *alone]) for node, alone in own.items()], "node string, shingles array<long>")
+    rare = near_duplicates._rare_shingles(sets, sets.select("node", F.col("node").alias("component")))
+    assert sorted((r.node, r.size, r.key, r.place) for r in rare.collect()) == [("a", 110, 0, 11), ("b", 120, 0, 21), ("c", 105, 0, 6)]
+    assert sorted(map(tuple, near_duplicates._cross_pairs(rare).collect())) == [("a", "b"), ("c", "a"), ("c", "b")]
+
+
 def test_word_hashes_of_the_longest_line_sum_to_a_long():
     longest = 2**31 - 1  # elements that an array can hold
     assert longest * line_dedup.HASH_MASK < 2**63
